@@ -188,3 +188,49 @@ def feature_rule_counts(load: RuleLoad) -> DataFrame:
         F.coalesce("pos_rules", zero).alias("pos_rules"),
         F.coalesce("neg_rules", zero).alias("neg_rules"),
     )
+
+
+def subsumed(clean: DataFrame) -> DataFrame:
+    """Rules with a proper subset among the rules of their set:
+    ``problem_id, lits, min_subsumer_k``.
+
+    Set containment as a literal join: a smaller rule B meets a rule A on
+    every literal they share, and B is inside A exactly when they share all
+    ``k_B`` literals. Only pairs sharing a literal are ever formed.
+    """
+    a = clean.select("problem_id", F.col("lits").alias("a_lits"), F.col("k").alias("a_k"), F.explode("lits").alias("lit"))
+    b = clean.select("problem_id", F.col("lits").alias("b_lits"), F.col("k").alias("b_k"), F.explode("lits").alias("lit"))
+    shared = (
+        a.join(b, ["problem_id", "lit"])
+        .where(F.col("b_k") < F.col("a_k"))
+        .groupBy("problem_id", "a_lits", "b_lits", "b_k")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    return (
+        shared.where(F.col("shared") == F.col("b_k"))
+        .groupBy("problem_id", F.col("a_lits").alias("lits"))
+        .agg(F.min("b_k").cast("int").alias("min_subsumer_k"))
+    )
+
+
+def to_text_lines(load: RuleLoad) -> DataFrame:
+    """Rule text of every set with a resolved n: ``problem_id, line_no, value``.
+
+    Line 1 is ``p cnf N M``; each clean rule follows as its literals in
+    ascending feature order and a closing ``0``.
+    """
+    from pyspark.sql import Window
+
+    sets = load.sets.where(F.col("n").isNotNull()).select("problem_id", "n")
+    counts = load.clean.groupBy("problem_id").agg(F.count(F.lit(1)).alias("m"))
+    header = sets.join(counts, "problem_id", "left").select(
+        "problem_id",
+        F.lit(1).alias("line_no"),
+        F.concat(F.lit("p cnf "), F.col("n").cast("string"), F.lit(" "), F.coalesce("m", F.lit(0)).cast("string")).alias("value"),
+    )
+    body = load.clean.select(
+        "problem_id", F.concat(F.array_join(F.col("lits").cast("array<string>"), " "), F.lit(" 0")).alias("value")
+    )
+    w = Window.partitionBy("problem_id").orderBy("value")
+    body = body.select("problem_id", (F.row_number().over(w) + 1).cast("int").alias("line_no"), "value")
+    return header.select("problem_id", F.col("line_no").cast("int"), "value").unionByName(body)

@@ -74,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(empty, F.lit(None).cast("string"))
         .when(F.col("n").isNull(), "no_header")
         .when(~all_int, "not_integer")
-        .when(last != 0, "no_terminator")
+        .when(F.coalesce(last != 0, F.lit(True)), "no_terminator")
         .when(F.exists(body, lambda x: x == 0), "inner_zero")
         .when(F.exists(body, lambda x: x.isNull() | (F.abs(x) > F.col("n"))), "out_of_range")
     )
