@@ -122,6 +122,14 @@ def check_given(orders: DataFrame, sets: DataFrame) -> DataFrame:
     return j.select("problem_id", F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
+def valid_given(orders: DataFrame, sets: DataFrame) -> DataFrame:
+    """The given orders that pass ``check_given``, one row per feature:
+    ``problem_id, var, rank``. ``sets``: ``problem_id, n``."""
+    ok = check_given(orders, sets).where(F.col("valid")).select("problem_id")
+    d = orders.select("problem_id", F.col("var").cast("int").alias("var"), F.col("rank").cast("int").alias("rank")).distinct()
+    return d.join(ok, "problem_id", "left_semi")
+
+
 def order_json(order: DataFrame) -> DataFrame:
     """``problem_id, order_json``: ``{"var":rank,...}`` in rank order, no spaces."""
     g = order.groupBy("problem_id").agg(F.array_sort(F.collect_list(F.struct("rank", "var"))).alias("o"))

@@ -101,6 +101,14 @@ class FrontierRun:
             done = join_small(done, capped.select("problem_id"), ["problem_id"], "left_anti", salt_by=["id"])
         return done.select("problem_id", "id")
 
+    def write_solutions(self, name: str = "solutions") -> DataFrame:
+        """Write the solutions as a table of the run and return it read back."""
+        sol = self.solutions()
+        if self.snapshot_mode:
+            sol = sol.dropDuplicates(["problem_id", "id"])
+        sol.write.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def frontier(self) -> DataFrame:
         """Where the search stands: finished rows plus the last step's rows,
         as ``problem_id, level, id``."""
@@ -219,7 +227,7 @@ def enumerate_sets(
             grown = fr.drop_blocked(grown, rules.where(F.col("top") == v), rows=run.top_counts[v])
         if lookahead and run.la_counts.get(v, 0):
             grown = fr.drop_dead(grown, run.lookahead().where(F.col("level") == v), rows=run.la_counts[v])
-        nxt = grown.unionByName(cur.where(F.col("level") >= v)) if run.snapshot_mode else grown
+        nxt = grown.unionByName(cur.where(F.col("level") >= v).select(*fr.FRONTIER_COLUMNS)) if run.snapshot_mode else grown
         _write_step(run, nxt, v)
         if cap is not None:
             _record_over_cap(run, v, cap, run.read_step(v).where(F.col("level") == v), level_offset=1)
