@@ -28,24 +28,28 @@ def word_count(max_n: int) -> int:
     return max(1, -(-int(max_n) // MAX_MASK_FEATURES))
 
 
+def _in_word(w: int, positive: bool):
+    """A one-argument predicate: a literal of the given sign in word ``w``."""
+
+    def keep(x):
+        sign = x > 0 if positive else x < 0
+        return sign & (F.floor((F.abs(x) - 1) / MAX_MASK_FEATURES) == w)
+
+    return keep
+
+
 def word_masks(lits: Column, words: int, positive: bool) -> List[Column]:
     """Per word, the bits of the literals of one sign."""
-    out = []
-    for w in range(words):
-        def keep(x, w=w):
-            sign = x > 0 if positive else x < 0
-            return sign & (F.floor((F.abs(x) - 1) / MAX_MASK_FEATURES) == w)
-
-        out.append(
-            F.aggregate(
-                F.filter(lits, keep),
-                F.lit(0).cast("bigint"),
-                lambda acc, x: acc.bitwiseOR(
-                    shift_left(F.lit(1).cast("bigint"), F.pmod(F.abs(x) - 1, F.lit(MAX_MASK_FEATURES)))
-                ),
-            )
+    return [
+        F.aggregate(
+            F.filter(lits, _in_word(w, positive)),
+            F.lit(0).cast("bigint"),
+            lambda acc, x: acc.bitwiseOR(
+                shift_left(F.lit(1).cast("bigint"), F.pmod(F.abs(x) - 1, F.lit(MAX_MASK_FEATURES)))
+            ),
         )
-    return out
+        for w in range(words)
+    ]
 
 
 def _with_words(df: DataFrame, words: int, prefix: str) -> DataFrame:
