@@ -1,0 +1,106 @@
+"""Enumeration of rule sets wider than one 62-bit word.
+
+A profile over up to 124 features is two ``bigint`` words: ``w0`` holds
+features 1..62 (bit ``v-1``), ``w1`` features 63..124 (bit ``v-63``). The
+search is the one-pass frontier of ``nogood.plans.enumerate`` on two words:
+per feature one Spark job expands every live row by both values, drops the
+rows blocked by a rule whose top feature is the new one (count-checked
+broadcast anti join, residual mask test on both words) and writes the step,
+which cuts the lineage and lets a stopped run be read step by step.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import List
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nogood.functions.bits import MAX_MASK_FEATURES, shift_left
+from nogood.operators.joins import join_small
+
+WIDE_LIMIT = 2 * MAX_MASK_FEATURES
+STEP_SCHEMA = "problem_id bigint, w0 bigint, w1 bigint, n int"
+
+
+def _word_bit(v: Column, word: int) -> Column:
+    """Bit of feature ``v`` within ``word`` (0 when it lies in the other word)."""
+    lo = word * MAX_MASK_FEATURES
+    inside = (v > lo) & (v <= lo + MAX_MASK_FEATURES)
+    return F.when(inside, shift_left(F.lit(1).cast("bigint"), v - lo - 1)).otherwise(F.lit(0).cast("bigint"))
+
+
+def _mask(lits: Column, word: int, positive: bool) -> Column:
+    keep = (lambda x: x > 0) if positive else (lambda x: x < 0)
+    return F.aggregate(F.filter(lits, keep), F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseOR(_word_bit(F.abs(x), word)))
+
+
+def wide_masks(clean: DataFrame) -> DataFrame:
+    """Clean rules of sets with 62 < n <= 124 as two-word masks with ``top``."""
+    c = clean.where((F.col("n_vars") > MAX_MASK_FEATURES) & (F.col("n_vars") <= WIDE_LIMIT))
+    return c.select(
+        "problem_id",
+        _mask(F.col("lits"), 0, True).alias("p0"),
+        _mask(F.col("lits"), 1, True).alias("p1"),
+        _mask(F.col("lits"), 0, False).alias("q0"),
+        _mask(F.col("lits"), 1, False).alias("q1"),
+        F.abs(F.element_at("lits", -1)).cast("int").alias("top"),
+    )
+
+
+def _blocks() -> Column:
+    return (
+        (F.col("w0").bitwiseAND(F.col("p0")) == F.col("p0"))
+        & (F.col("w1").bitwiseAND(F.col("p1")) == F.col("p1"))
+        & (F.col("w0").bitwiseAND(F.col("q0")) == 0)
+        & (F.col("w1").bitwiseAND(F.col("q1")) == 0)
+    )
+
+
+@dataclass
+class WideRun:
+    spark: SparkSession
+    run_dir: str
+    last: int
+
+    def solutions(self) -> DataFrame:
+        """``problem_id, code``: ``code`` = ``[w0, w1]``."""
+        done = self.spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{self.run_dir}/done")
+        return done.select("problem_id", F.array("w0", "w1").alias("code"))
+
+
+def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_dir: str) -> WideRun:
+    """Enumerate sets ``(problem_id, n)`` with 62 < n <= 124 from their clean rules."""
+    sets = sets.where((F.col("n") > MAX_MASK_FEATURES) & (F.col("n") <= WIDE_LIMIT)).select(
+        "problem_id", F.col("n").cast("int").alias("n")
+    )
+    wide_masks(clean).write.parquet(f"{run_dir}/rules")
+    rules = spark.read.parquet(f"{run_dir}/rules")
+    per_top = {int(r[0]): int(r[1]) for r in rules.groupBy("top").count().collect()}
+    sets.write.parquet(f"{run_dir}/sets")
+    set_rows = spark.read.parquet(f"{run_dir}/sets")
+    max_n = int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
+    # a set with no clean rule of top 0 starts from the empty profile
+    cur = set_rows.select("problem_id", F.lit(0).cast("bigint").alias("w0"), F.lit(0).cast("bigint").alias("w1"), "n")
+    steps: List[int] = []
+    for v in range(1, max_n + 1):
+        b0 = _word_bit(F.lit(v), 0)
+        b1 = _word_bit(F.lit(v), 1)
+        grown = cur.select(
+            "problem_id",
+            F.explode(F.array(F.struct(F.col("w0").alias("a"), F.col("w1").alias("b")),
+                              F.struct(F.col("w0").bitwiseOR(b0).alias("a"), F.col("w1").bitwiseOR(b1).alias("b")))).alias("s"),
+            "n",
+        ).select("problem_id", F.col("s.a").alias("w0"), F.col("s.b").alias("w1"), "n")
+        if per_top.get(v):
+            r = rules.where(F.col("top") == v).select("problem_id", "p0", "p1", "q0", "q1")
+            grown = join_small(grown, r, ["problem_id"], "left_anti", condition=_blocks(), salt_by=["w0", "w1"], small_rows=per_top[v])
+        grown.withColumn("level", F.lit(v)).write.partitionBy("level").parquet(f"{run_dir}/steps/v={v:04d}")
+        step = spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{run_dir}/steps/v={v:04d}")
+        step.where(F.col("n") == v).write.mode("append").parquet(f"{run_dir}/done")
+        cur = step.where(F.col("n") > v).select("problem_id", "w0", "w1", "n")
+        steps.append(v)
+    if not steps:
+        spark.createDataFrame([], STEP_SCHEMA + ", level int").write.mode("append").parquet(f"{run_dir}/done")
+    return WideRun(spark, run_dir, max_n)

@@ -374,3 +374,33 @@ __all__ = [
     "rules_to_text",
     "rules_incremental_merge",
 ]
+
+
+RULES_TO_TEXT_SQL = _with(
+    """
+, m AS (SELECT problem_id, count(*) AS m FROM clean GROUP BY 1),
+  body AS (SELECT problem_id, array_to_string(lits, ' ') || ' 0' AS value FROM clean)
+SELECT r.problem_id, 1 AS line_no, 'p cnf ' || r.n || ' ' || coalesce(m.m, 0) AS value
+FROM resolved r LEFT JOIN m ON m.problem_id = r.problem_id WHERE r.n IS NOT NULL
+UNION ALL
+SELECT problem_id, CAST(row_number() OVER (PARTITION BY problem_id ORDER BY value) + 1 AS INTEGER) AS line_no, value FROM body
+"""
+)
+
+RULES_INCREMENTAL_MERGE_SQL = _with(
+    """
+, g AS (SELECT l.problem_id, l.rule_id, list_distinct(list(l.lit)) AS v, bool_or(l.lit IS NULL) AS has_null,
+               max(l.loaded_at) AS last_loaded_at
+        FROM rule_literals l GROUP BY 1, 2),
+  j AS (SELECT g.*, s.n, s.semantics,
+               CASE WHEN s.semantics = 'cnf' THEN list_transform(g.v, lambda x: -x) ELSE g.v END AS f
+        FROM g JOIN resolved s ON s.problem_id = g.problem_id AND s.origin = 'table')
+SELECT problem_id, rule_id,
+       list_transform(list_sort(list_transform(f, lambda x: abs(x) * 2 + CASE WHEN x > 0 THEN 1 ELSE 0 END)),
+                      lambda y: CASE WHEN y % 2 = 1 THEN CAST(y // 2 AS INTEGER) ELSE CAST(-(y // 2) AS INTEGER) END) AS lits,
+       coalesce(n IS NOT NULL AND NOT has_null AND NOT list_bool_or(list_transform(v, lambda x: x = 0 OR abs(x) > n))
+                AND len(list_distinct(list_transform(v, lambda x: abs(x)))) = len(v), false) AS valid,
+       last_loaded_at
+FROM j
+"""
+)

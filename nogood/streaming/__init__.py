@@ -1 +1 @@
-"""Structured Streaming jobs over arriving records."""
+"""Structured Streaming jobs over arriving record versions."""
