@@ -206,8 +206,10 @@ def enumerate_sets(
         seed = fr.drop_blocked(seed, rules, rows=total_rules, upto_level=True)
         if lookahead:
             seed = fr.drop_dead(seed, run.lookahead(), rows=sum(run.la_counts.values()))
+        # seed rows sit at min(seed_level, n): a set smaller than the seed level
+        # is finished in the seed, every other set continues from seed_level
         first = int(seed.agg(F.min("level")).collect()[0][0] or 0) if start is not None else min(
-            seed_level, int(set_rows.agg(F.min("n")).collect()[0][0] or 0)
+            seed_level, int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
         )
         _write_step(run, seed, first)
         if cap is not None:
