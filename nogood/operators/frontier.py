@@ -74,6 +74,19 @@ def expand(frontier: DataFrame, feature: int) -> DataFrame:
     )
 
 
+def grow(frontier: DataFrame, feature: int) -> DataFrame:
+    """Grow rows at ``level = feature - 1`` (with ``n >= feature``) by both
+    values of ``feature``; every other row passes through unchanged."""
+    g = (F.col("level") == feature - 1) & (F.col("n") >= feature)
+    ids = F.when(g, F.array(F.col("id"), F.col("id").bitwiseOR(bit(feature)))).otherwise(F.array(F.col("id")))
+    return frontier.select(
+        "problem_id",
+        F.when(g, F.lit(feature)).otherwise(F.col("level")).cast("int").alias("level"),
+        F.explode(ids).alias("id"),
+        "n",
+    )
+
+
 def lookahead_rules(rules: DataFrame) -> DataFrame:
     """Rules usable for lookahead, one row per level L with ``second <= L < top``:
     ``problem_id, level, lpos, lneg, vbit, plus``."""

@@ -40,6 +40,8 @@ STEP_SCHEMA = "problem_id bigint, level int, id bigint, n int, done boolean"
 ALL_STEPS_SCHEMA = STEP_SCHEMA + ", step int, attempt string"
 RULE_SCHEMA = "problem_id bigint, pos bigint, neg bigint, k int, top int, second int"
 STRATEGIES = ("onepass", "lookahead")
+# Levels grown inside one written step when the levels in between are not kept.
+LEVELS_PER_STEP = 4
 
 
 def _read_or_none(spark: SparkSession, schema: str, path: str) -> Optional[DataFrame]:
@@ -117,7 +119,8 @@ class FrontierRun:
         return done.unionByName(last).select("problem_id", "level", "id")
 
     def nodes(self) -> DataFrame:
-        """Every live node of every step: ``problem_id, level, id``."""
+        """Every live node of every step: ``problem_id, level, id`` (every
+        level only when the run was made with ``keep_levels``)."""
         return self._all_steps().select("problem_id", "level", "id")
 
     def capped_result(self) -> DataFrame:
@@ -157,13 +160,19 @@ def enumerate_sets(
     cap: Optional[int] = None,
     start: Optional[DataFrame] = None,
     run_dir: Optional[str] = None,
+    keep_levels: bool = False,
+    levels_per_step: int = LEVELS_PER_STEP,
 ) -> FrontierRun:
     """Run (or resume) an enumeration.
 
     ``masks``: ``problem_id, pos, neg, k, top`` (rule_masks); ``sets``:
     ``problem_id, n`` with ``n <= 62``; ``start``: optional validated rows
     ``problem_id, level, id`` to grow instead of the seed (only their sets
-    are searched). Returns the run; read results with its methods.
+    are searched). ``keep_levels`` writes every level (needed by ``nodes``
+    and implied by ``cap``); otherwise up to ``levels_per_step`` levels are
+    grown inside one written step, which cuts jobs and frontier writes at the
+    price of redoing at most that many levels after a failure. Returns the
+    run; read results with its methods.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
@@ -219,21 +228,28 @@ def enumerate_sets(
 
     max_n = int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
     last_step = max_n if stop_at is None else min(stop_at, max_n)
-    for v in range(run.steps[-1] + 1, last_step + 1):
-        cur = run.read_step(v - 1).where(~F.col("done"))
+    per_step = 1 if (keep_levels or cap is not None) else max(1, levels_per_step)
+    v = run.steps[-1]
+    while v < last_step:
+        end = min(v + per_step, last_step)
+        cur = run.read_step(v).where(~F.col("done")).select(*fr.FRONTIER_COLUMNS)
         capped = run.capped()
         if capped is not None:
             cur = join_small(cur, capped.select("problem_id"), ["problem_id"], "left_anti", salt_by=["id"])
-        grown = fr.expand(cur, v)
-        if run.top_counts.get(v, 0):
-            grown = fr.drop_blocked(grown, rules.where(F.col("top") == v), rows=run.top_counts[v])
-        if lookahead and run.la_counts.get(v, 0):
-            grown = fr.drop_dead(grown, run.lookahead().where(F.col("level") == v), rows=run.la_counts[v])
-        nxt = grown.unionByName(cur.where(F.col("level") >= v).select(*fr.FRONTIER_COLUMNS)) if run.snapshot_mode else grown
-        _write_step(run, nxt, v)
+        for u in range(v + 1, end + 1):
+            # rows of sets finished below u, and rows already past u (a
+            # resumed snapshot), pass through; no rule of top u belongs to the
+            # former, and the latter were checked up to their own level
+            cur = fr.grow(cur, u)
+            if run.top_counts.get(u, 0):
+                cur = fr.drop_blocked(cur, rules.where(F.col("top") == u), rows=run.top_counts[u])
+            if lookahead and run.la_counts.get(u, 0):
+                cur = fr.drop_dead(cur, run.lookahead().where(F.col("level") == u), rows=run.la_counts[u])
+        _write_step(run, cur, end)
         if cap is not None:
-            _record_over_cap(run, v, cap, run.read_step(v).where(F.col("level") == v), level_offset=1)
-        run.steps.append(v)
+            _record_over_cap(run, end, cap, run.read_step(end).where(F.col("level") == end), level_offset=1)
+        run.steps.append(end)
+        v = end
     return run
 
 

@@ -1,26 +1,40 @@
-"""Enumeration of rule sets wider than one 62-bit word.
+"""Rule sets wider than one 62-bit word: frontier, then per-row completion.
 
 A profile over up to 124 features is two ``bigint`` words: ``w0`` holds
-features 1..62 (bit ``v-1``), ``w1`` features 63..124 (bit ``v-63``). The
-search is the one-pass frontier of ``nogood.plans.enumerate`` on two words:
-per feature one Spark job expands every live row by both values, drops the
-rows blocked by a rule whose top feature is the new one (count-checked
-broadcast anti join, residual mask test on both words) and writes the step,
-which cuts the lineage and lets a stopped run be read step by step.
+features 1..62 (bit ``v-1``), ``w1`` features 63..124 (bit ``v-63``).
+
+Dense wide sets cannot be searched breadth first to the last feature: the
+frontier of a set with ~90 features and ~4 rules per feature peaks far above
+what any cluster holds, although few profiles survive in the end. So the
+search is split (cube and conquer). Spark grows the frontier of every wide
+set over the first ``split`` features exactly like the one-word search --
+expand, count-checked broadcast anti join with the rules whose top feature is
+the new one, a written step every few levels -- and each frontier row is then
+an independent piece of work: a small DPLL search (unit propagation,
+branching) on the executors lists or counts the profiles that complete it.
+The frontier rows spread the work over tasks; one row's search only ever
+holds its own set's rules.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import List
+from typing import Dict, Iterator, List
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nogood.functions.bits import MAX_MASK_FEATURES, shift_left
+from nogood.operators.complete import models
 from nogood.operators.joins import join_small
 
 WIDE_LIMIT = 2 * MAX_MASK_FEATURES
+# Features fixed by the distributed frontier before each row is completed on its own.
+DEFAULT_SPLIT = 16
+# Levels grown between two written steps.
+LEVELS_PER_STEP = 4
 STEP_SCHEMA = "problem_id bigint, w0 bigint, w1 bigint, n int"
 
 
@@ -60,31 +74,32 @@ def _blocks() -> Column:
 
 @dataclass
 class WideRun:
+    """Frontier of a wide search stopped at ``split`` features (or finished)."""
+
     spark: SparkSession
     run_dir: str
-    last: int
+    split: int
 
-    def solutions(self) -> DataFrame:
-        """``problem_id, code``: ``code`` = ``[w0, w1]``."""
-        done = self.spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{self.run_dir}/done")
-        return done.select("problem_id", F.array("w0", "w1").alias("code"))
+    def frontier(self) -> DataFrame:
+        """``problem_id, w0, w1, n, level``: finished rows (``level = n``) and
+        the rows at the split level."""
+        return self.spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{self.run_dir}/frontier")
 
 
-def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_dir: str) -> WideRun:
-    """Enumerate sets ``(problem_id, n)`` with 62 < n <= 124 from their clean rules."""
+def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_dir: str, split: int = DEFAULT_SPLIT) -> WideRun:
+    """Grow the frontier of sets ``(problem_id, n)`` with 62 < n <= 124 up to
+    ``min(split, n)`` features from their clean rules."""
     sets = sets.where((F.col("n") > MAX_MASK_FEATURES) & (F.col("n") <= WIDE_LIMIT)).select(
         "problem_id", F.col("n").cast("int").alias("n")
     )
-    wide_masks(clean).write.parquet(f"{run_dir}/rules")
+    wide_masks(clean).join(sets.select("problem_id"), "problem_id", "left_semi").write.parquet(f"{run_dir}/rules")
     rules = spark.read.parquet(f"{run_dir}/rules")
     per_top = {int(r[0]): int(r[1]) for r in rules.groupBy("top").count().collect()}
     sets.write.parquet(f"{run_dir}/sets")
     set_rows = spark.read.parquet(f"{run_dir}/sets")
-    max_n = int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
-    # a set with no clean rule of top 0 starts from the empty profile
-    cur = set_rows.select("problem_id", F.lit(0).cast("bigint").alias("w0"), F.lit(0).cast("bigint").alias("w1"), "n")
-    steps: List[int] = []
-    for v in range(1, max_n + 1):
+    zero = F.lit(0).cast("bigint")
+    cur = set_rows.select("problem_id", zero.alias("w0"), zero.alias("w1"), "n")
+    for v in range(1, split + 1):
         b0 = _word_bit(F.lit(v), 0)
         b1 = _word_bit(F.lit(v), 1)
         grown = cur.select(
@@ -96,11 +111,83 @@ def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_d
         if per_top.get(v):
             r = rules.where(F.col("top") == v).select("problem_id", "p0", "p1", "q0", "q1")
             grown = join_small(grown, r, ["problem_id"], "left_anti", condition=_blocks(), salt_by=["w0", "w1"], small_rows=per_top[v])
-        grown.withColumn("level", F.lit(v)).write.partitionBy("level").parquet(f"{run_dir}/steps/v={v:04d}")
-        step = spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{run_dir}/steps/v={v:04d}")
-        step.where(F.col("n") == v).write.mode("append").parquet(f"{run_dir}/done")
-        cur = step.where(F.col("n") > v).select("problem_id", "w0", "w1", "n")
-        steps.append(v)
-    if not steps:
-        spark.createDataFrame([], STEP_SCHEMA + ", level int").write.mode("append").parquet(f"{run_dir}/done")
-    return WideRun(spark, run_dir, max_n)
+        if v % LEVELS_PER_STEP == 0 or v == split:
+            grown.write.parquet(f"{run_dir}/steps/v={v:04d}")
+            grown = spark.read.schema(STEP_SCHEMA).parquet(f"{run_dir}/steps/v={v:04d}")
+        cur = grown
+    cur.withColumn("level", F.lit(split).cast("int")).write.parquet(f"{run_dir}/frontier")
+    return WideRun(spark, run_dir, split)
+
+
+def _assignment(w0: int, w1: int, level: int) -> Dict[int, bool]:
+    return {
+        v: bool(((w0 >> (v - 1)) if v <= MAX_MASK_FEATURES else (w1 >> (v - 1 - MAX_MASK_FEATURES))) & 1)
+        for v in range(1, level + 1)
+    }
+
+
+def _words(model: Dict[int, bool]):
+    w0 = w1 = 0
+    for v, on in model.items():
+        if on:
+            if v <= MAX_MASK_FEATURES:
+                w0 |= 1 << (v - 1)
+            else:
+                w1 |= 1 << (v - 1 - MAX_MASK_FEATURES)
+    return w0, w1
+
+
+def _open_clauses(rules, level: int) -> List[List[int]]:
+    # a forbidden literal set is the clause of its negations; rules within the
+    # split level were already applied by the frontier
+    return [[-int(x) for x in r] for r in (rules if rules is not None else []) if max(abs(int(x)) for x in r) > level]
+
+
+def _complete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        pid, a, b = [], [], []
+        for p, w0, w1, n, level, rules in zip(pdf["problem_id"], pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"]):
+            for model in models(_open_clauses(rules, int(level)), _assignment(int(w0), int(w1), int(level)), int(n)):
+                x, y = _words(model)
+                pid.append(int(p))
+                a.append(x)
+                b.append(y)
+        yield pd.DataFrame({"problem_id": pid, "w0": a, "w1": b})
+
+
+def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        counts = [
+            float(next(models(_open_clauses(rules, int(level)), _assignment(int(w0), int(w1), int(level)), int(n), count_only=True)))
+            for w0, w1, n, level, rules in zip(pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"])
+        ]
+        yield pd.DataFrame({"problem_id": pdf["problem_id"], "count": counts})
+
+
+def _cubes(run: WideRun, clean: DataFrame) -> DataFrame:
+    """Frontier rows with their set's rules (one array per set, count-checked broadcast)."""
+    wide_rules = clean.join(run.spark.read.parquet(f"{run.run_dir}/sets").select("problem_id"), "problem_id", "left_semi")
+    per_set = wide_rules.groupBy("problem_id").agg(F.collect_list("lits").alias("rules"))
+    return join_small(run.frontier(), per_set, ["problem_id"], "left", salt_by=["w0", "w1"], small_rows=wide_rules.count())
+
+
+def wide_solutions(run: WideRun, clean: DataFrame) -> DataFrame:
+    """``problem_id, code``: every allowed profile, ``code = [w0, w1]``.
+
+    Each frontier row is completed by a small DPLL search on the executors
+    (``mapInPandas``), over the rules not yet applied."""
+    done = _cubes(run, clean).select("problem_id", "w0", "w1", "n", "level", "rules").mapInPandas(
+        _complete_batches, "problem_id bigint, w0 bigint, w1 bigint"
+    )
+    return done.select("problem_id", F.array("w0", "w1").alias("code"))
+
+
+def wide_counts(run: WideRun, clean: DataFrame) -> DataFrame:
+    """``problem_id, count`` (double): allowed profiles per set, counted per
+    frontier row without listing them, then summed."""
+    sets = run.spark.read.parquet(f"{run.run_dir}/sets").select("problem_id")
+    per_row = _cubes(run, clean).select("problem_id", "w0", "w1", "n", "level", "rules").mapInPandas(
+        _count_batches, "problem_id bigint, count double"
+    )
+    totals = per_row.groupBy("problem_id").agg(F.sum("count").alias("count"))
+    return sets.join(totals, "problem_id", "left").select("problem_id", F.coalesce("count", F.lit(0.0)).alias("count"))

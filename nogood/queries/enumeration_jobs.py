@@ -292,7 +292,7 @@ def prefix_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The one-pass tree (levels 6..n) minus every descendant of a dead
     level-6 prefix: one anti join on ``(problem_id, id & 63)``."""
     _, masks, sets = mask_inputs(spark, folder)
-    run = enumerate_sets(spark, masks, _sets_between(sets, 7), strategy="onepass", seed_level=6)
+    run = enumerate_sets(spark, masks, _sets_between(sets, 7), strategy="onepass", seed_level=6, keep_levels=True)
     dead = lookahead_dead(spark, folder).select("problem_id", F.col("id").alias("prefix"))
     nodes = run.nodes().withColumn("prefix", F.col("id").bitwiseAND(F.lit(63).cast("bigint")))
     return join_small(nodes, dead, ["problem_id", "prefix"], "left_anti", salt_by=["id"]).select("problem_id", "level", "id")
@@ -316,13 +316,13 @@ def enumerate_lookahead(spark: SparkSession, folder: str) -> DataFrame:
 def enumerate_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Every live node of the lookahead tree, levels min(6, n)..n."""
     _, masks, sets = mask_inputs(spark, folder)
-    return enumerate_sets(spark, masks, sets, strategy="lookahead").nodes()
+    return enumerate_sets(spark, masks, sets, strategy="lookahead", keep_levels=True).nodes()
 
 
 def levels_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Live nodes per set and level (zero rows kept)."""
     _, masks, sets = mask_inputs(spark, folder)
-    nodes = enumerate_sets(spark, masks, sets, strategy="lookahead").nodes()
+    nodes = enumerate_sets(spark, masks, sets, strategy="lookahead", keep_levels=True).nodes()
     counts = nodes.groupBy("problem_id", "level").agg(F.count(F.lit(1)).alias("nodes"))
     grid = sets.select("problem_id", F.explode(F.sequence(F.least(F.lit(6), F.col("n")), F.col("n"))).alias("level"))
     return grid.join(counts, ["problem_id", "level"], "left").select(
