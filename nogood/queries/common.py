@@ -1,16 +1,57 @@
-"""Inputs shared by the jobs: the rule load of a folder and its mask form."""
+"""Inputs shared by the jobs: the rule load of a folder and its mask form.
+
+A job runs inside a *job scope* (the ``job`` decorator): the first call of
+``rule_load`` in the scope builds the rule load and writes its set table and
+clean rules below a run folder; later calls in the same job read those back
+instead of rebuilding the load from the raw tables. Nothing is shared between
+two jobs, so each job still reads the given tables itself.
+"""
 
 from __future__ import annotations
 
+import functools
+from contextvars import ContextVar
+from dataclasses import replace
+from typing import Callable, Optional
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nogood.operators import rules as R
 from nogood.session import new_run_dir
 from nogood.sources.tables import RuleSources, read_table
 
+_SCOPE: ContextVar[Optional[dict]] = ContextVar("nogood_job_scope", default=None)
+
+
+def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Run ``fn(spark, folder)`` in a job scope (or in the caller's, if any)."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        if _SCOPE.get() is not None:
+            return fn(spark, folder)
+        token = _SCOPE.set({})
+        try:
+            return fn(spark, folder)
+        finally:
+            _SCOPE.reset(token)
+
+    return run
+
 
 def rule_load(spark: SparkSession, folder: str) -> R.RuleLoad:
-    return R.load_rules(RuleSources.from_folder(spark, folder))
+    scope = _SCOPE.get()
+    key = ("rule_load", folder)
+    if scope is not None and key in scope:
+        return scope[key]
+    load = R.load_rules(RuleSources.from_folder(spark, folder))
+    if scope is not None:
+        out = new_run_dir(spark, "rule-load")
+        load.sets.write.parquet(f"{out}/sets")
+        load.clean.write.parquet(f"{out}/clean")
+        load = replace(load, sets=spark.read.parquet(f"{out}/sets"), clean=spark.read.parquet(f"{out}/clean"))
+        scope[key] = load
+    return load
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ from nogood.operators import solutions as S
 from nogood.operators.joins import join_small
 from nogood.plans.enumerate import enumerate_sets
 from nogood.plans.ordered import enumerate_in_order
-from nogood.queries.common import rule_load, run_dir, table, write_and_read
+from nogood.queries.common import job, rule_load, run_dir, table, write_and_read
 from nogood.queries.rule_jobs import CLEAN_RULES_CTES, VARIABLE_ORDER_SQL, BAD_VARIABLE_ORDERS_SQL
 from nogood.sources import snapshots
 
@@ -223,6 +223,7 @@ SOLUTION_REPORT_SQL = (
 # inputs
 
 
+@job
 def mask_inputs(spark: SparkSession, folder: str):
     """``(load, masks, sets)``: the rule load, clean rules as masks and the
     sets that one-word codes can enumerate (``problem_id, n``)."""
@@ -252,18 +253,21 @@ def _solutions(spark: SparkSession, folder: str, strategy: str = "onepass") -> D
 # single steps
 
 
+@job
 def seed_space(spark: SparkSession, folder: str) -> DataFrame:
     """All codes over the first min(6, n) features of every set with n <= 62."""
     _, _, sets = mask_inputs(spark, folder)
     return fr.seed(sets, 6).select("problem_id", "id")
 
 
+@job
 def profile_state(spark: SparkSession, folder: str) -> DataFrame:
     """Allowed values of feature 7 for each live level-6 profile."""
     frontier, rules = _level_frontier(spark, folder, 6, 7)
     return fr.next_state(frontier, rules, 7)
 
 
+@job
 def expand_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """Live level-6 profiles grown by every allowed value of feature 7."""
     frontier, rules = _level_frontier(spark, folder, 6, 7)
@@ -272,6 +276,7 @@ def expand_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return fr.drop_blocked(grown, top7, rows=top7.count()).select("problem_id", "id")
 
 
+@job
 def lookahead_dead(spark: SparkSession, folder: str) -> DataFrame:
     """Live level-6 profiles with a later feature whose both values are hit."""
     frontier, rules = _level_frontier(spark, folder, 6, 7)
@@ -279,6 +284,7 @@ def lookahead_dead(spark: SparkSession, folder: str) -> DataFrame:
     return fr.dead_ids(frontier, groups).select("problem_id", "id")
 
 
+@job
 def prefix_inherit(spark: SparkSession, folder: str) -> DataFrame:
     """Level-7 children with the allowed-value state of their level-6 parent."""
     state = profile_state(spark, folder).select("problem_id", F.col("id").alias("parent"), F.col("state").alias("parent_state"))
@@ -288,6 +294,7 @@ def prefix_inherit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def prefix_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The one-pass tree (levels 6..n) minus every descendant of a dead
     level-6 prefix: one anti join on ``(problem_id, id & 63)``."""
@@ -302,23 +309,27 @@ def prefix_cascade(spark: SparkSession, folder: str) -> DataFrame:
 # whole searches
 
 
+@job
 def enumerate_onepass(spark: SparkSession, folder: str) -> DataFrame:
     """Every allowed profile of every set with n <= 62 (prune as each rule's
     top feature is fixed)."""
     return _solutions(spark, folder, "onepass")
 
 
+@job
 def enumerate_lookahead(spark: SparkSession, folder: str) -> DataFrame:
     """Every allowed profile, also pruning profiles with a dead later feature."""
     return _solutions(spark, folder, "lookahead")
 
 
+@job
 def enumerate_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Every live node of the lookahead tree, levels min(6, n)..n."""
     _, masks, sets = mask_inputs(spark, folder)
     return enumerate_sets(spark, masks, sets, strategy="lookahead", keep_levels=True).nodes()
 
 
+@job
 def levels_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Live nodes per set and level (zero rows kept)."""
     _, masks, sets = mask_inputs(spark, folder)
@@ -330,18 +341,21 @@ def levels_histogram(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def enumerate_partial(spark: SparkSession, folder: str) -> DataFrame:
     """The one-pass frontier reached when the search stops at feature 9."""
     _, masks, sets = mask_inputs(spark, folder)
     return enumerate_sets(spark, masks, sets, strategy="onepass", stop_at=9).frontier()
 
 
+@job
 def enumerate_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Per set, the deepest frontier whose levels all stay within 100,000 rows."""
     _, masks, sets = mask_inputs(spark, folder)
     return enumerate_sets(spark, masks, sets, strategy="onepass", cap=100_000).capped_result()
 
 
+@job
 def enumerate_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """All allowed profiles, searched in score order and translated back."""
     load = rule_load(spark, folder)
@@ -349,6 +363,7 @@ def enumerate_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return enumerate_in_order(spark, load, order, run_dir(spark, "enumerate-ordered")).write_solutions()
 
 
+@job
 def enumerate_given_order(spark: SparkSession, folder: str) -> DataFrame:
     """All allowed profiles of the sets with a valid given order, searched
     in that order and translated back."""
@@ -357,6 +372,7 @@ def enumerate_given_order(spark: SparkSession, folder: str) -> DataFrame:
     return enumerate_in_order(spark, load, order, run_dir(spark, "enumerate-given")).write_solutions()
 
 
+@job
 def enumerate_entry(spark: SparkSession, folder: str) -> DataFrame:
     """The front door with the lookahead strategy and a snapshot folder."""
     from nogood.plans.entry import enumerate_profiles
@@ -365,6 +381,7 @@ def enumerate_entry(spark: SparkSession, folder: str) -> DataFrame:
     return result.solutions
 
 
+@job
 def solution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per set: solution count and the feature order used, written as JSON."""
     from nogood.plans.entry import enumerate_profiles
@@ -376,6 +393,7 @@ def solution_report(spark: SparkSession, folder: str) -> DataFrame:
 # snapshots
 
 
+@job
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The level-8 frontier, written as a level-partitioned snapshot and read back."""
     _, masks, sets = mask_inputs(spark, folder)
@@ -386,6 +404,7 @@ def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.read(spark, path)
 
 
+@job
 def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct saved frontier row with a status; non-ok rows are quarantined."""
     _, masks, _ = mask_inputs(spark, folder)
@@ -396,6 +415,7 @@ def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
     return checked
 
 
+@job
 def resume_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the saved searches: the solutions extending an ok snapshot row."""
     load, masks, sets = mask_inputs(spark, folder)
@@ -412,12 +432,14 @@ def resume_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # solution analytics
 
 
+@job
 def solution_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of allowed profiles of every set with n <= 62 (0 if none)."""
     _, _, sets = mask_inputs(spark, folder)
     return S.counts(sets, _solutions(spark, folder))
 
 
+@job
 def unsat_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets with n <= 62 and no allowed profile, with n and clean rule count."""
     load, masks, sets = mask_inputs(spark, folder)
@@ -430,23 +452,27 @@ def unsat_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def feature_marginals(spark: SparkSession, folder: str) -> DataFrame:
     """Per set and feature: solutions with the feature present, and all solutions."""
     _, _, sets = mask_inputs(spark, folder)
     return S.marginals(sets, _solutions(spark, folder))
 
 
+@job
 def backbone_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features with the same value in every solution of a satisfiable set."""
     _, _, sets = mask_inputs(spark, folder)
     return S.backbone(sets, _solutions(spark, folder))
 
 
+@job
 def sample_solutions(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten solutions per set, uniformly at random without replacement."""
     return S.sample(_solutions(spark, folder), per_set=10, seed=20260101)
 
 
+@job
 def decode_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per solution and feature with the feature's value."""
     _, _, sets = mask_inputs(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nogood.functions.bits import MAX_MASK_FEATURES
 from nogood.operators import screen as SC
 from nogood.operators import solutions as S
-from nogood.queries.common import rule_load, run_dir, table, write_and_read
+from nogood.queries.common import job, rule_load, run_dir, table, write_and_read
 from nogood.queries.enumeration_jobs import ENUMERATION_CTES, mask_inputs, _solutions
 from nogood.queries.rule_jobs import CLEAN_RULES_CTES
 from nogood.sources import profiles as P
@@ -157,16 +157,19 @@ def _screened(spark: SparkSession, folder: str) -> DataFrame:
     return SC.broken_counts(records, load.clean, SC.word_count(max_n))
 
 
+@job
 def profiles_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every record, upserted into a record table."""
     return P.upsert_latest(spark, table(spark, folder, "profiles"), run_dir(spark, "profiles-latest"))
 
 
+@job
 def bad_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Latest record versions that cannot be screened, with the reason."""
     return _classified(spark, folder).where(F.col("reason").isNotNull()).select("record_id", "problem_id", "reason")
 
 
+@job
 def screen_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable latest record with the number of clean rules it breaks.
 
@@ -178,6 +181,7 @@ def screen_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(screened, f"{out}/screened")
 
 
+@job
 def profile_violations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (record, broken clean rule)."""
     load = rule_load(spark, folder)
@@ -186,6 +190,7 @@ def profile_violations(spark: SparkSession, folder: str) -> DataFrame:
     return SC.violations(records, load.clean, SC.word_count(max_n))
 
 
+@job
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean rule with the number of screened records breaking it."""
     load = rule_load(spark, folder)
@@ -195,6 +200,7 @@ def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def top_violated_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most broken rules of each set (ties by literal list)."""
     hits = rule_hit_counts(spark, folder).where(F.col("hits") > 0)
@@ -206,6 +212,7 @@ def top_violated_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def violation_rates_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Screened and blocked records and their share per set and site."""
     s = _screened(spark, folder)
@@ -229,6 +236,7 @@ def _utc_hour(df: DataFrame, name: str):
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(name)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
+@job
 def violation_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Screened and blocked records per set and UTC observation day."""
     s = _screened(spark, folder)
@@ -237,6 +245,7 @@ def violation_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def approx_violators_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct blocked records per site, by a HyperLogLog++ sketch (1% rsd)."""
     sites = _latest(spark, folder).select("site").distinct()
@@ -258,17 +267,20 @@ def _masked_records(spark: SparkSession, folder: str) -> DataFrame:
     return m.join(s.select("record_id", "n", F.size("lits").alias("size"), "blocked"), "record_id")
 
 
+@job
 def profile_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Known-present and known-absent masks of every screened record (n <= 62)."""
     return _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg")
 
 
+@job
 def profile_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Solutions of the set agreeing with each screened record (n <= 62)."""
     recs = _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg")
     return S.completions(recs, _solutions(spark, folder)).select("record_id", "problem_id", "completions")
 
 
+@job
 def profile_implied_features(spark: SparkSession, folder: str) -> DataFrame:
     """Unlisted features fixed in every agreeing solution."""
     _, _, sets = mask_inputs(spark, folder)
@@ -276,6 +288,7 @@ def profile_implied_features(spark: SparkSession, folder: str) -> DataFrame:
     return S.implied(S.completions(recs, _solutions(spark, folder)), sets)
 
 
+@job
 def profile_completable(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each screened record can be completed without breaking a rule."""
     from nogood.operators.complete import completable
@@ -285,6 +298,7 @@ def profile_completable(spark: SparkSession, folder: str) -> DataFrame:
     return completable(spark, screened, load, _solutions(spark, folder), run_dir(spark, "completable"))
 
 
+@job
 def repair_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest feature changes that make each blocked complete record allowed."""
     recs = _masked_records(spark, folder).where(F.col("blocked") & (F.col("size") == F.col("n")))

@@ -16,7 +16,7 @@ from nogood.functions.literals import has_both_signs, negate_all, sort_by_featur
 from nogood.operators import order as O
 from nogood.operators import rules as R
 from nogood.operators.joins import join_small
-from nogood.queries.common import rule_load, run_dir, table, write_and_read
+from nogood.queries.common import job, rule_load, run_dir, table, write_and_read
 from nogood.sources import rule_table
 
 # DuckDB: sets with resolved n, text rule lines tagged with a quarantine
@@ -213,6 +213,7 @@ FROM st LEFT JOIN resolved r ON r.problem_id = st.problem_id
 # jobs
 
 
+@job
 def load_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules of every set; also writes both quarantine tables."""
     load = rule_load(spark, folder)
@@ -230,11 +231,13 @@ def _clean_of_origin(spark: SparkSession, folder: str, origin: str) -> DataFrame
     )
 
 
+@job
 def rules_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules of the sets stored as text rule files."""
     return _clean_of_origin(spark, folder, "text")
 
 
+@job
 def rules_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules of the sets stored long form in ``rule_literals``.
 
@@ -257,62 +260,74 @@ def rules_from_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def bad_rule_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed rule lines of text rule files with the reason."""
     return rule_load(spark, folder).bad_lines
 
 
+@job
 def bad_rule_literals(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable long-form rules with the reason."""
     return rule_load(spark, folder).bad_literals
 
 
+@job
 def rule_set_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per set: resolved n, declared, read, distinct, clean and bad rule counts."""
     return R.summary(rule_load(spark, folder))
 
 
+@job
 def rule_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules of sets with at most 62 features as bit masks."""
     return R.masks(rule_load(spark, folder).clean).select("problem_id", "pos", "neg", "k", "top")
 
 
+@job
 def feature_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per set and feature: clean rules forbidding it present / absent."""
     return R.feature_rule_counts(rule_load(spark, folder))
 
 
+@job
 def rules_in_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Rules within features 1..9, flagged when they hold feature 9."""
     return R.in_scope(rule_load(spark, folder).clean, 9)
 
 
+@job
 def rules_touching(spark: SparkSession, folder: str) -> DataFrame:
     """Rules holding feature 5 with either sign."""
     return R.touching(rule_load(spark, folder).clean, 5)
 
 
+@job
 def rules_spanning(spark: SparkSession, folder: str) -> DataFrame:
     """Rules with a feature in 1..6, flagged when they also reach past 6."""
     return R.spanning(rule_load(spark, folder).clean, 6)
 
 
+@job
 def subsumed_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules with a proper subset among the rules of their set."""
     return R.subsumed(rule_load(spark, folder).clean)
 
 
+@job
 def variable_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Information score of every feature of every set with a resolved n."""
     load = rule_load(spark, folder)
     return O.scores(load.clean, load.sets.select("problem_id", "n"))
 
 
+@job
 def variable_order(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by score (descending), ties by feature number."""
     return O.ranks(variable_scores(spark, folder))
 
 
+@job
 def rules_renamed(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rules with features renumbered by score rank."""
     load = rule_load(spark, folder)
@@ -320,12 +335,14 @@ def rules_renamed(spark: SparkSession, folder: str) -> DataFrame:
     return O.rename_rules(load.clean, order).select("problem_id", "lits", F.col("k").cast("int").alias("k"))
 
 
+@job
 def bad_variable_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Per given order: whether it is a bijection of features and ranks 1..n."""
     load = rule_load(spark, folder)
     return O.check_given(table(spark, folder, "variable_orders"), load.sets.select("problem_id", "n"))
 
 
+@job
 def rules_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean rule set as rule text: a ``p cnf N M`` header, then one
     line per rule; one text file per set is written."""
@@ -342,6 +359,7 @@ def rules_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+@job
 def rules_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert ``rule_literals`` into a rules table one load day at a time."""
     from nogood.sources.rule_merge import merge_daily

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.queries.common import table
+from nogood.queries.common import job, table
 
 # Runs of ASCII white space: space, tab, newline, vertical tab, form feed, CR.
 ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
@@ -25,6 +25,7 @@ def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+@job
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every word over all ``documents.text``."""
     return word_counts(table(spark, folder, "documents"))
