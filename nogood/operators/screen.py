@@ -104,3 +104,19 @@ def violations(records: DataFrame, clean: DataFrame, words: int) -> DataFrame:
     cond = _covers(words, F.col, F.col)
     j = join_small(rec, rules, ["problem_id"], "inner", condition=cond, salt_by=["record_id"])
     return j.select("record_id", "problem_id", F.col("rule_lits").alias("lits"))
+
+
+def violations_longform(records: DataFrame, clean: DataFrame) -> DataFrame:
+    """The same rows as ``violations``, by set containment in long form.
+
+    Record literals and rule literals are exploded and equi-joined on
+    ``(problem_id, lit)`` (rules broadcast by a counted bound, so a hot set's
+    records never meet in one task); a rule is broken by a record when all
+    its ``k`` literals are matched. No feature count or word layout is
+    needed, so it also serves open feature spaces.
+    """
+    rec = records.select("record_id", "problem_id", F.explode(F.array_distinct("lits")).alias("lit"))
+    rule_lits = clean.select("problem_id", F.col("lits").alias("rule_lits"), "k", F.explode("lits").alias("lit"))
+    hits = join_small(rec, rule_lits, ["problem_id", "lit"], "inner", salt_by=["record_id"])
+    matched = hits.groupBy("record_id", "problem_id", "rule_lits", "k").agg(F.count(F.lit(1)).alias("m"))
+    return matched.where(F.col("m") == F.col("k")).select("record_id", "problem_id", F.col("rule_lits").alias("lits"))

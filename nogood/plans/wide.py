@@ -31,8 +31,9 @@ from nogood.operators.complete import models
 from nogood.operators.joins import join_small
 
 WIDE_LIMIT = 2 * MAX_MASK_FEATURES
-# Features fixed by the distributed frontier before each row is completed on its own.
-DEFAULT_SPLIT = 16
+# Features fixed by the distributed frontier before each row is completed on
+# its own: up to 2^10 independent pieces of work per set.
+DEFAULT_SPLIT = 10
 # Levels grown between two written steps.
 LEVELS_PER_STEP = 4
 STEP_SCHEMA = "problem_id bigint, w0 bigint, w1 bigint, n int"
@@ -143,25 +144,36 @@ def _open_clauses(rules, level: int) -> List[List[int]]:
     return [[-int(x) for x in r] for r in (rules if rules is not None else []) if max(abs(int(x)) for x in r) > level]
 
 
+def _rows(pdf: pd.DataFrame):
+    """Per frontier row: set, clauses still open, fixed features, n. Clauses
+    are built once per (set, level) within a batch."""
+    built: Dict[tuple, List[List[int]]] = {}
+    for p, w0, w1, n, level, rules in zip(pdf["problem_id"], pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"]):
+        key = (int(p), int(level))
+        if key not in built:
+            built[key] = _open_clauses(rules, int(level))
+        yield int(p), built[key], _assignment(int(w0), int(w1), int(level)), int(n)
+
+
 def _complete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         pid, a, b = [], [], []
-        for p, w0, w1, n, level, rules in zip(pdf["problem_id"], pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"]):
-            for model in models(_open_clauses(rules, int(level)), _assignment(int(w0), int(w1), int(level)), int(n)):
+        for p, clauses, assign, n in _rows(pdf):
+            for model in models(clauses, assign, n):
                 x, y = _words(model)
-                pid.append(int(p))
+                pid.append(p)
                 a.append(x)
                 b.append(y)
-        yield pd.DataFrame({"problem_id": pid, "w0": a, "w1": b})
+        yield pd.DataFrame({"problem_id": pid, "w0": a, "w1": b}, dtype="int64")
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        counts = [
-            float(next(models(_open_clauses(rules, int(level)), _assignment(int(w0), int(w1), int(level)), int(n), count_only=True)))
-            for w0, w1, n, level, rules in zip(pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"])
-        ]
-        yield pd.DataFrame({"problem_id": pdf["problem_id"], "count": counts})
+        pid, counts = [], []
+        for p, clauses, assign, n in _rows(pdf):
+            pid.append(p)
+            counts.append(float(next(models(clauses, assign, n, count_only=True))))
+        yield pd.DataFrame({"problem_id": pd.Series(pid, dtype="int64"), "count": pd.Series(counts, dtype="float64")})
 
 
 def _cubes(run: WideRun, clean: DataFrame) -> DataFrame:

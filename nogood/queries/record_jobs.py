@@ -59,6 +59,7 @@ BAD_PROFILES_SQL = _rw("SELECT record_id, problem_id, reason FROM classified WHE
 SCREEN_PROFILES_SQL = _rw("SELECT record_id, problem_id, broken, blocked FROM screened")
 STREAM_SCREEN_PROFILES_SQL = SCREEN_PROFILES_SQL
 PROFILE_VIOLATIONS_SQL = _rw("SELECT record_id, problem_id, lits FROM viol")
+PROFILE_VIOLATIONS_LONGFORM_SQL = PROFILE_VIOLATIONS_SQL
 RULE_HIT_COUNTS_SQL = _rw(
     """
 SELECT c.problem_id, c.lits, count(v.record_id) AS hits FROM clean c
@@ -190,6 +191,15 @@ def profile_violations(spark: SparkSession, folder: str) -> DataFrame:
     return SC.violations(records, load.clean, SC.word_count(max_n))
 
 
+@job
+def profile_violations_longform(spark: SparkSession, folder: str) -> DataFrame:
+    """``profile_violations`` by long-form set containment (equi-join on
+    literals, then a count per record and rule)."""
+    load = rule_load(spark, folder)
+    records = P.screenable(_classified(spark, folder))
+    return SC.violations_longform(records, load.clean)
+
+
 @job
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean rule with the number of screened records breaking it."""
