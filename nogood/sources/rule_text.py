@@ -29,7 +29,7 @@ def read_rule_files(spark: SparkSession, paths) -> DataFrame:
     Line numbers come from the position in the file, so each file is read
     whole by one task (``wholetext``) and split on the executors.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
     return files.select(

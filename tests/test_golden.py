@@ -151,3 +151,15 @@ def test_malformed_lines(spark):
     assert clean == sorted([(1, -2, 3), (5,), (4, -6)])
     n = {r.problem_id: r.n for r in load.sets.collect()}
     assert n[1] == 9
+
+
+def test_raw_rule_files(spark, tmp_path):
+    from nogood.sources.rule_text import headers, read_rule_files
+
+    path = tmp_path / "five.cnf"
+    path.write_text("\r\n".join(FIVE_TEXT) + "\r\n")
+    lines = read_rule_files(spark, str(path))
+    rows = {r.line_no: r.value for r in lines.collect()}
+    assert rows[2].rstrip("\r") == "p cnf 9 5"
+    head = headers(lines).collect()
+    assert [(r.header_n, r.declared) for r in head] == [(9, 5)]
