@@ -25,7 +25,7 @@ from nogood.sources import profiles as P
 RECORD_CTES = r"""
 latest AS (
   SELECT record_id, problem_id, site, observed_at, ingested_at, lits FROM profiles
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC, observed_at DESC, coalesce(site, '') DESC, problem_id DESC, coalesce(CAST(to_json(lits) AS VARCHAR), 'null') DESC) = 1),
 classified AS (
   SELECT l.*, r.n,
     CASE WHEN r.n IS NULL THEN 'unknown_set'
@@ -53,7 +53,7 @@ def _rw(body: str) -> str:
 
 PROFILES_LATEST_SQL = (
     "SELECT record_id, problem_id, site, observed_at, ingested_at, lits FROM profiles "
-    "QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1"
+    "QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC, observed_at DESC, coalesce(site, '') DESC, problem_id DESC, coalesce(CAST(to_json(lits) AS VARCHAR), 'null') DESC) = 1"
 )
 BAD_PROFILES_SQL = _rw("SELECT record_id, problem_id, reason FROM classified WHERE reason IS NOT NULL")
 SCREEN_PROFILES_SQL = _rw("SELECT record_id, problem_id, broken, blocked FROM screened")

@@ -8,7 +8,7 @@ counts, whatever its ``observed_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -18,8 +18,22 @@ from nogood.operators.joins import join_small
 PROFILE_COLUMNS = ["record_id", "problem_id", "site", "observed_at", "ingested_at", "lits"]
 
 
+def version_key() -> Column:
+    """Order of the versions of one record: greatest ``ingested_at`` first;
+    versions ingested at the same instant are ordered by ``observed_at``,
+    ``site``, ``problem_id`` and the literal list as JSON text, so the kept
+    version never depends on row order or batch split."""
+    return F.struct(
+        F.col("ingested_at"),
+        F.col("observed_at"),
+        F.coalesce(F.col("site"), F.lit("")),
+        F.col("problem_id"),
+        F.coalesce(F.to_json(F.col("lits")), F.lit("null")),
+    )
+
+
 def latest(profiles: DataFrame) -> DataFrame:
-    """One row per ``record_id``: the version with the greatest ``ingested_at``.
+    """One row per ``record_id``: its greatest version by ``version_key``.
 
     A single hash aggregate keyed by record id (partial aggregation on the map
     side), so neither row order nor batch split changes the result.
@@ -27,7 +41,7 @@ def latest(profiles: DataFrame) -> DataFrame:
     cols = [c for c in PROFILE_COLUMNS if c != "record_id"]
     return (
         profiles.groupBy("record_id")
-        .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("r"))
+        .agg(F.max_by(F.struct(*cols), version_key()).alias("r"))
         .select("record_id", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
 
