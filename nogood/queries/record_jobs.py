@@ -286,7 +286,7 @@ def profile_masks(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def profile_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Solutions of the set agreeing with each screened record (n <= 62)."""
-    recs = _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg")
+    recs = _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg", "n")
     return S.completions(recs, _solutions(spark, folder)).select("record_id", "problem_id", "completions")
 
 
@@ -294,7 +294,7 @@ def profile_completions(spark: SparkSession, folder: str) -> DataFrame:
 def profile_implied_features(spark: SparkSession, folder: str) -> DataFrame:
     """Unlisted features fixed in every agreeing solution."""
     _, _, sets = mask_inputs(spark, folder)
-    recs = _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg")
+    recs = _masked_records(spark, folder).select("record_id", "problem_id", "pos", "neg", "n")
     return S.implied(S.completions(recs, _solutions(spark, folder)), sets)
 
 
