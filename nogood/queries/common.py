@@ -1,10 +1,10 @@
 """Inputs shared by the jobs: the rule load of a folder and its mask form.
 
-A job runs inside a *job scope* (the ``job`` decorator): the first call of
-``rule_load`` in the scope builds the rule load and writes its set table and
-clean rules below a run folder; later calls in the same job read those back
-instead of rebuilding the load from the raw tables. Nothing is shared between
-two jobs, so each job still reads the given tables itself.
+A job runs inside a *job scope* (the ``job`` decorator). A job that needs the
+rule load more than once writes its set table and clean rules below a run
+folder at the second use, and later uses read those back instead of
+rebuilding the load from the raw tables. Nothing is shared between two jobs,
+so each job still reads the given tables itself.
 """
 
 from __future__ import annotations
@@ -40,17 +40,24 @@ def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession,
 
 
 def rule_load(spark: SparkSession, folder: str) -> R.RuleLoad:
+    """The rule load of ``folder``. Inside a job scope the first call returns
+    the lazy load; a second call writes its set table and clean rules once
+    and every later call reads those back."""
     scope = _SCOPE.get()
     key = ("rule_load", folder)
-    if scope is not None and key in scope:
-        return scope[key]
-    load = R.load_rules(RuleSources.from_folder(spark, folder))
-    if scope is not None:
+    entry = scope.get(key) if scope is not None else None
+    if entry is None:
+        load = R.load_rules(RuleSources.from_folder(spark, folder))
+        if scope is not None:
+            scope[key] = (False, load)
+        return load
+    stored, load = entry
+    if not stored:
         out = new_run_dir(spark, "rule-load")
         load.sets.write.parquet(f"{out}/sets")
         load.clean.write.parquet(f"{out}/clean")
         load = replace(load, sets=spark.read.parquet(f"{out}/sets"), clean=spark.read.parquet(f"{out}/clean"))
-        scope[key] = load
+        scope[key] = (True, load)
     return load
 
 
