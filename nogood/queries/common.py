@@ -4,7 +4,8 @@ A job runs inside a *job scope* (the ``job`` decorator). A job that needs the
 rule load more than once writes its set table and clean rules below a run
 folder at the second use, and later uses read those back instead of
 rebuilding the load from the raw tables. Nothing is shared between two jobs,
-so each job still reads the given tables itself.
+so each job still reads the given tables itself. ``reused`` does the same for
+any other intermediate table a job needs twice (the latest record versions).
 """
 
 from __future__ import annotations
@@ -39,6 +40,25 @@ def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession,
     return run
 
 
+def reused(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` inside a job scope, written once at its second use and read
+    back from then on; outside a scope simply ``build()``."""
+    scope = _SCOPE.get()
+    entry = scope.get(key) if scope is not None else None
+    if entry is None:
+        df = build()
+        if scope is not None:
+            scope[key] = (False, df)
+        return df
+    stored, df = entry
+    if not stored:
+        path = f"{new_run_dir(spark, 'reused')}/{key[0]}"
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
+        scope[key] = (True, df)
+    return df
+
+
 def rule_load(spark: SparkSession, folder: str) -> R.RuleLoad:
     """The rule load of ``folder``. Inside a job scope the first call returns
     the lazy load; a second call writes its set table and clean rules once

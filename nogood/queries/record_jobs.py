@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nogood.functions.bits import MAX_MASK_FEATURES
 from nogood.operators import screen as SC
 from nogood.operators import solutions as S
-from nogood.queries.common import job, rule_load, run_dir, table, write_and_read
+from nogood.queries.common import job, reused, rule_load, run_dir, table, write_and_read
 from nogood.queries.enumeration_jobs import ENUMERATION_CTES, mask_inputs, _solutions
 from nogood.queries.rule_jobs import CLEAN_RULES_CTES
 from nogood.sources import profiles as P
@@ -142,7 +142,9 @@ FROM full_blocked f LEFT JOIN sol s ON s.problem_id = f.problem_id GROUP BY f.re
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return P.latest(table(spark, folder, "profiles"))
+    """Latest record versions; a job that needs them twice shuffles the
+    profiles table once."""
+    return reused(spark, ("latest_profiles", folder), lambda: P.latest(table(spark, folder, "profiles")))
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
