@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import bpe, simhash
+from nogood.llm import bpe, mixing, quality_rules, simhash
 from nogood.sources.tables import read_table
 
 
@@ -27,3 +27,18 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     text decoded from them. The vocabulary lies in the folder TOKENIZER_DIR."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encode_digests(read_table(spark, folder, "documents"), model)
+
+
+# Weights 5, 2 and 1 on average: heavy sources fade, light ones grow.
+CURRICULUM = (((0.0, 7.0), (1.0, 3.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0.5), (0.5, 1.0), (1.0, 1.5)))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the training mix takes of every document, in training order."""
+    mixed = mixing.plan_mix(read_table(spark, folder, "documents"), CURRICULUM, max_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position")
