@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import bpe, mixing, quality_rules, simhash
+from nogood.llm import bpe, language, lines, mixing, quality_rules, simhash
 from nogood.sources.tables import read_table
 
 
@@ -42,3 +42,21 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the training mix takes of every document, in training order."""
     mixed = mixing.plan_mix(read_table(spark, folder, "documents"), CURRICULUM, max_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents that no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document and how sure it is."""
+    docs = read_table(spark, folder, "documents")
+    model = language.learn(docs.where(~held_out(F.col("doc_id"))))
+    return language.predict(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines of every document, and those that match an earlier line
+    of the corpus."""
+    return lines.count_repeated_lines(read_table(spark, folder, "documents"), similarity=0.8)
