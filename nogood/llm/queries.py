@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import bpe, language, lines, mixing, quality_rules, simhash
+from nogood.llm import bpe, discriminant, language, lines, mixing, neighbours, quality_rules, simhash
 from nogood.sources.tables import read_table
 
 
@@ -60,3 +60,16 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number of lines of every document, and those that match an earlier line
     of the corpus."""
     return lines.count_repeated_lines(read_table(spark, folder, "documents"), similarity=0.8)
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = discriminant.score_quality(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
