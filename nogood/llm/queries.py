@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import bpe, discriminant, language, lines, mixing, neighbours, quality_rules, simhash
+from nogood.llm import bpe, cross_entropy, discriminant, language, lines, mixing, neighbours, passages, quality_rules, simhash
 from nogood.sources.tables import read_table
 
 
@@ -73,3 +73,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of 35 words found more
+    than once in the corpus, and a digest of the other words."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"), length=35).drop("removed")
+
+
+def score_by_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer every document is to the good and harmless ones than to the rest."""
+    target = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return cross_entropy.score_documents(read_table(spark, folder, "documents"), target)
