@@ -63,3 +63,8 @@ def covers(rec_pos: Column, rec_neg: Column, pos: Column, neg: Column) -> Column
 def decode_id(id_col: Column, var: Column) -> Column:
     """Whether feature ``var`` is present in code ``id``."""
     return shift_right(id_col, var - 1).bitwiseAND(F.lit(1)) == F.lit(1)
+
+
+def each_feature(n: Column) -> Column:
+    """A row for each feature ``1..n``; none for ``n`` null or below 1."""
+    return F.explode(F.when(n >= 1, F.sequence(F.lit(1), n.cast("int"))))

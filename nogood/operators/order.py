@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nogood.functions.bits import shift_left, shift_right
+from nogood.functions.bits import each_feature, shift_left, shift_right
 from nogood.functions.literals import sort_by_feature
 from nogood.operators.joins import join_small
 
@@ -43,7 +43,7 @@ def scores(clean: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("d"))
     )
     grid = sets.where(F.col("n").isNotNull()).select(
-        "problem_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("var")
+        "problem_id", each_feature(F.col("n")).alias("var")
     )
     terms = grid.join(by_k, "problem_id", "inner").join(with_v, ["problem_id", "var", "k"], "left")
     d = F.coalesce(F.col("d"), F.lit(0))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nogood.functions.bits import MAX_MASK_FEATURES, mask_of
+from nogood.functions.bits import MAX_MASK_FEATURES, each_feature, mask_of
 from nogood.functions.literals import has_both_signs, negate_all, sort_by_feature
 from nogood.operators.joins import join_small
 from nogood.sources import rule_table, rule_text
@@ -179,7 +179,7 @@ def feature_rule_counts(load: RuleLoad) -> DataFrame:
         F.count(F.when(F.col("lit") < 0, 1)).alias("neg_rules"),
     )
     grid = load.sets.where(F.col("n").isNotNull()).select(
-        "problem_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("var")
+        "problem_id", each_feature(F.col("n")).alias("var")
     )
     zero = F.lit(0).cast("bigint")
     return grid.join(counts.withColumn("var", F.col("var").cast("int")), ["problem_id", "var"], "left").select(

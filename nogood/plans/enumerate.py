@@ -7,6 +7,9 @@ Spark job with no shuffle:
     of feature v -> anti join with the rules whose top feature is v
     (broadcast, count-checked) -> [lookahead: drop dead rows] -> write step v
 
+Rows are spread over tasks by set and code at the seed, and again whenever
+the frontier has outgrown its tasks, so one large set keeps all of them busy.
+
 Each step is written below the run folder (inside the session's checkpoint
 directory), which cuts the lineage, survives lost executors and lets a stopped
 run resume from the last finished step. Rows that reach their set's last
@@ -23,8 +26,7 @@ whose next level would exceed it stops at the last level that fits) and
 
 from __future__ import annotations
 
-import time
-import uuid
+import math
 from dataclasses import dataclass, field
 from typing import Dict, List, Optional
 
@@ -35,6 +37,7 @@ from pyspark.sql.utils import AnalysisException
 from nogood.operators import frontier as fr
 from nogood.operators.joins import join_small
 from nogood.session import new_run_dir
+from nogood.sources.committed import CommittedTables, new_attempt
 
 STEP_SCHEMA = "problem_id bigint, level int, id bigint, n int, done boolean"
 ALL_STEPS_SCHEMA = STEP_SCHEMA + ", step int, attempt string"
@@ -42,6 +45,9 @@ RULE_SCHEMA = "problem_id bigint, pos bigint, neg bigint, k int, top int, second
 STRATEGIES = ("onepass", "lookahead")
 # Levels grown inside one written step when the levels in between are not kept.
 LEVELS_PER_STEP = 4
+# A step has a task for each so many rows, up to one for each core; beyond
+# that, tasks grow to the second number before more are added.
+SMALL_TASK_ROWS, LARGE_TASK_ROWS = 2_500, 1_000_000
 
 
 def _read_or_none(spark: SparkSession, schema: str, path: str) -> Optional[DataFrame]:
@@ -66,6 +72,10 @@ class FrontierRun:
     top_counts: Dict[int, int] = field(default_factory=dict)
     la_counts: Dict[int, int] = field(default_factory=dict)
     snapshot_mode: bool = False
+    spread: int = 0  # tasks that the last step's rows were dealt to
+
+    def __post_init__(self) -> None:
+        self.tables = CommittedTables(self.spark, self.path("inputs"))
 
     # -- layout --------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -78,10 +88,10 @@ class FrontierRun:
         return self.spark.read.schema(STEP_SCHEMA).parquet(self.step_dir(step))
 
     def rules(self) -> DataFrame:
-        return self.spark.read.schema(RULE_SCHEMA).parquet(self.path("rules"))
+        return self.tables.read("rules", RULE_SCHEMA)
 
     def lookahead(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("lookahead"))
+        return self.tables.read("lookahead")
 
     def capped(self) -> Optional[DataFrame]:
         return _read_or_none(self.spark, "problem_id bigint, level int", self.path("capped"))
@@ -108,8 +118,7 @@ class FrontierRun:
         sol = self.solutions()
         if self.snapshot_mode:
             sol = sol.dropDuplicates(["problem_id", "id"])
-        sol.write.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.tables.write(name, sol)
 
     def frontier(self) -> DataFrame:
         """Where the search stands: finished rows plus the last step's rows,
@@ -189,17 +198,14 @@ def enumerate_sets(
     done_steps = sorted(run.attempts)
     lookahead = strategy == "lookahead"
 
-    if not done_steps:
-        fr.rule_table(masks).write.parquet(run.path("rules"))
-        sets.select("problem_id", F.col("n").cast("int").alias("n")).write.parquet(run.path("sets"))
-        if lookahead:
-            fr.lookahead_groups(fr.lookahead_rules(run.rules())).write.parquet(run.path("lookahead"))
-    rules = run.rules()
+    rules = run.tables.once("rules", lambda: fr.rule_table(masks))
+    set_rows = run.tables.once("sets", lambda: sets.select("problem_id", F.col("n").cast("int").alias("n")))
+    if lookahead:
+        run.tables.once("lookahead", lambda: fr.lookahead_groups(fr.lookahead_rules(rules)))
     run.top_counts = _counts(rules, "top")
     total_rules = sum(run.top_counts.values())
     if lookahead:
         run.la_counts = _counts(fr.lookahead_rules(rules), "level")
-    set_rows = spark.read.parquet(run.path("sets"))
 
     if not done_steps:
         if start is not None:
@@ -212,6 +218,7 @@ def enumerate_sets(
             ).select(*fr.FRONTIER_COLUMNS)
         else:
             seed = fr.seed(set_rows, seed_level)
+        seed = _spread(run, seed, int(set_rows.count()) << seed_level)
         seed = fr.drop_blocked(seed, rules, rows=total_rules, upto_level=True)
         if lookahead:
             seed = fr.drop_dead(seed, run.lookahead(), rows=sum(run.la_counts.values()))
@@ -220,22 +227,23 @@ def enumerate_sets(
         first = int(seed.agg(F.min("level")).collect()[0][0] or 0) if start is not None else min(
             seed_level, int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
         )
-        _write_step(run, seed, first)
-        if cap is not None:
-            _record_over_cap(run, first, cap, run.read_step(first).where(~F.col("done")), level_offset=0)
+        live = _write_step(run, seed, first)
         done_steps = [first]
+    else:
+        live = _live_rows(run, done_steps[-1])
     run.steps = list(done_steps)
 
     max_n = int(set_rows.agg(F.max("n")).collect()[0][0] or 0)
     last_step = max_n if stop_at is None else min(stop_at, max_n)
     per_step = 1 if (keep_levels or cap is not None) else max(1, levels_per_step)
     v = run.steps[-1]
-    while v < last_step:
+    while v < last_step and live:
         end = min(v + per_step, last_step)
         cur = run.read_step(v).where(~F.col("done")).select(*fr.FRONTIER_COLUMNS)
         capped = run.capped()
         if capped is not None:
             cur = join_small(cur, capped.select("problem_id"), ["problem_id"], "left_anti", salt_by=["id"])
+        cur = _spread(run, cur, live << (end - v))
         for u in range(v + 1, end + 1):
             # rows of sets finished below u, and rows already past u (a
             # resumed snapshot), pass through; no rule of top u belongs to the
@@ -245,35 +253,55 @@ def enumerate_sets(
                 cur = fr.drop_blocked(cur, rules.where(F.col("top") == u), rows=run.top_counts[u])
             if lookahead and run.la_counts.get(u, 0):
                 cur = fr.drop_dead(cur, run.lookahead().where(F.col("level") == u), rows=run.la_counts[u])
-        _write_step(run, cur, end)
-        if cap is not None:
-            _record_over_cap(run, end, cap, run.read_step(end).where(F.col("level") == end), level_offset=1)
+        live = _write_step(run, cur, end)
         run.steps.append(end)
         v = end
     return run
 
 
-def _record_over_cap(run: FrontierRun, step: int, cap: int, rows: DataFrame, level_offset: int) -> None:
-    """Sets whose rows at ``step`` exceed ``cap`` stop at ``step - level_offset``."""
+def _record_over_cap(run: FrontierRun, step: int, rows: DataFrame) -> None:
+    """Sets with more than ``run.cap`` rows at ``step`` stop at the level before
+    it, or at the seed."""
+    back = 0 if not run.steps else 1
+    live = rows.where(F.col("level") == step) if back else rows.where(~F.col("done"))
     over = (
-        rows.groupBy("problem_id", "level")
+        live.groupBy("problem_id", "level")
         .count()
-        .where(F.col("count") > cap)
-        .select("problem_id", (F.col("level") - level_offset).cast("int").alias("level"))
+        .where(F.col("count") > run.cap)
+        .select("problem_id", (F.col("level") - back).cast("int").alias("level"))
     )
     over.write.mode("append").parquet(run.path("capped"))
 
 
-def _write_step(run: FrontierRun, df: DataFrame, step: int) -> None:
+def _live_rows(run: FrontierRun, step: int) -> int:
+    return run.read_step(step).where(~F.col("done")).count()
+
+
+def _spread(run: FrontierRun, df: DataFrame, rows: int) -> DataFrame:
+    """Deal the rows to more tasks if there may be too many ``rows`` for those
+    of the last step."""
+    cores = run.spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(rows / SMALL_TASK_ROWS)), math.ceil(rows / LARGE_TASK_ROWS))
+    if tasks <= run.spread:
+        return df
+    run.spread = tasks
+    return df.repartition(tasks, "problem_id", "id")
+
+
+def _write_step(run: FrontierRun, df: DataFrame, step: int) -> int:
     """Write one step to a fresh attempt folder, then record it as finished.
 
-    A step interrupted before it is recorded is simply redone in a new attempt
-    folder on resume; nothing already written is overwritten.
+    A step interrupted before it is recorded is redone in a new attempt folder
+    on resume; nothing already written is overwritten. Returns the rows that
+    can still grow.
     """
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+    attempt = new_attempt()
     out = df.select(*fr.FRONTIER_COLUMNS, (F.col("level") == F.col("n")).alias("done"))
     out.write.partitionBy("done").parquet(run.step_dir(step, attempt))
+    if run.cap is not None:
+        _record_over_cap(run, step, run.spark.read.schema(STEP_SCHEMA).parquet(run.step_dir(step, attempt)))
     run.spark.createDataFrame([(step, attempt)], "step int, attempt string").write.mode("append").parquet(
         run.path("progress")
     )
     run.attempts[step] = attempt
+    return _live_rows(run, step)

@@ -8,13 +8,15 @@ the original numbering. The order used is stored with the run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nogood.operators import order as O
 from nogood.operators import rules as R
 from nogood.operators.joins import join_small
-from nogood.plans.enumerate import FrontierRun, enumerate_sets
+from nogood.plans.enumerate import LEVELS_PER_STEP, FrontierRun, enumerate_sets
+from nogood.sources.committed import CommittedTables
 
 
 @dataclass
@@ -27,9 +29,7 @@ class OrderedRun:
         return O.translate_back(self.run.solutions(), self.order)
 
     def write_solutions(self) -> DataFrame:
-        path = self.run.path("solutions_original")
-        self.solutions().write.parquet(path)
-        return self.run.spark.read.parquet(path)
+        return self.run.tables.write("solutions_original", self.solutions())
 
 
 def enumerate_in_order(
@@ -39,16 +39,18 @@ def enumerate_in_order(
     run_dir: str,
     strategy: str = "onepass",
     seed_level: int = 6,
+    stop_at: Optional[int] = None,
+    levels_per_step: int = LEVELS_PER_STEP,
 ) -> OrderedRun:
     """Enumerate the sets of ``order`` (``problem_id, var, rank``; one full
-    order per set, n <= 62) with features renamed by rank."""
-    order.select("problem_id", "var", "rank").write.parquet(f"{run_dir}/order")
-    stored = spark.read.parquet(f"{run_dir}/order")
+    order per set, n <= 62) with features renamed by rank. Called again with
+    the same ``run_dir`` it goes on under the order stored there."""
+    stored = CommittedTables(spark, f"{run_dir}/order").once("order", lambda: order.select("problem_id", "var", "rank"))
     sets = join_small(R.mask_sets(load), stored.select("problem_id").distinct(), ["problem_id"], "left_semi")
     renamed = O.rename_rules(load.clean, stored)
     masks = R.masks(renamed)
-    run = enumerate_sets(spark, masks, sets, strategy=strategy, seed_level=seed_level, run_dir=f"{run_dir}/search")
+    run = enumerate_sets(
+        spark, masks, sets, strategy=strategy, seed_level=seed_level, stop_at=stop_at,
+        run_dir=f"{run_dir}/search", levels_per_step=levels_per_step,
+    )
     return OrderedRun(run, stored)
-
-
-__all__ = ["OrderedRun", "enumerate_in_order"]

@@ -24,16 +24,16 @@ from nogood.sources.tables import RuleSources, read_table
 _SCOPE: ContextVar[Optional[dict]] = ContextVar("nogood_job_scope", default=None)
 
 
-def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    """Run ``fn(spark, folder)`` in a job scope (or in the caller's, if any)."""
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run ``fn(spark, folder, **options)`` in a job scope (or in the caller's, if any)."""
 
     @functools.wraps(fn)
-    def run(spark: SparkSession, folder: str) -> DataFrame:
+    def run(spark: SparkSession, folder: str, **options) -> DataFrame:
         if _SCOPE.get() is not None:
-            return fn(spark, folder)
+            return fn(spark, folder, **options)
         token = _SCOPE.set({})
         try:
-            return fn(spark, folder)
+            return fn(spark, folder, **options)
         finally:
             _SCOPE.reset(token)
 

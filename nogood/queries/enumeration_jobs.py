@@ -13,6 +13,8 @@ the closed forms of partial searches directly.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,9 +246,9 @@ def _level_frontier(spark: SparkSession, folder: str, level: int, min_n: int):
     return fr.drop_blocked(seed, rules, upto_level=True), rules
 
 
-def _solutions(spark: SparkSession, folder: str, strategy: str = "onepass") -> DataFrame:
+def _solutions(spark: SparkSession, folder: str, strategy: str = "onepass", **options) -> DataFrame:
     _, masks, sets = mask_inputs(spark, folder)
-    return enumerate_sets(spark, masks, sets, strategy=strategy).write_solutions()
+    return enumerate_sets(spark, masks, sets, strategy=strategy, **options).write_solutions()
 
 
 # --------------------------------------------------------------------------
@@ -310,16 +312,19 @@ def prefix_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def enumerate_onepass(spark: SparkSession, folder: str) -> DataFrame:
+def enumerate_onepass(spark: SparkSession, folder: str, search_dir: Optional[str] = None, save_every: int = 1) -> DataFrame:
     """Every allowed profile of every set with n <= 62 (prune as each rule's
-    top feature is fixed)."""
-    return _solutions(spark, folder, "onepass")
+    top feature is fixed). The frontier is saved after every ``save_every``
+    features; with the ``search_dir`` of a stopped run, the search goes on from
+    the last saved one."""
+    return _solutions(spark, folder, "onepass", run_dir=search_dir, levels_per_step=save_every)
 
 
 @job
-def enumerate_lookahead(spark: SparkSession, folder: str) -> DataFrame:
-    """Every allowed profile, also pruning profiles with a dead later feature."""
-    return _solutions(spark, folder, "lookahead")
+def enumerate_lookahead(spark: SparkSession, folder: str, search_dir: Optional[str] = None, save_every: int = 1) -> DataFrame:
+    """Every allowed profile, also pruning profiles with a dead later feature.
+    Saves and goes on like ``enumerate_onepass``."""
+    return _solutions(spark, folder, "lookahead", run_dir=search_dir, levels_per_step=save_every)
 
 
 @job
