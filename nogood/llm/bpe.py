@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from nogood.llm import words as W
 
 # Words remembered by an encoder; the table is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 _END = "\n"  # stands for the word end; no byte symbol is a newline
 _NEVER = 1 << 60
 
@@ -73,6 +73,7 @@ class Encoder:
         self._edges: tuple[dict, dict] = ({}, {})
         self._apart: dict[int, bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
+        self.chunks = _Chunks(self)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand in turn at the left (0) or right (1) edge
@@ -253,11 +254,11 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tu
     ids as text and the decoded text. A chunk's ids are looked up while it is
     remembered."""
     encoder = load_encoder(path)
-    known = _Chunks(encoder)
+    known = encoder.chunks
     for batch in batches:
         for part in W.slices(batch, batch.schema.names[1]):
             if len(known) > REMEMBERED:
-                known = _Chunks(encoder)
+                known = encoder.chunks = _Chunks(encoder)
             rows = []
             for text in part.column(1).to_pylist():
                 # Bytes split at ASCII white space alone.
