@@ -1,31 +1 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
-
-from nogood.functions.bits import (
-    MAX_MASK_FEATURES,
-    bit,
-    blocks,
-    covers,
-    decode_id,
-    low_mask,
-    mask_of,
-)
-from nogood.functions.literals import (
-    has_both_signs,
-    negate_all,
-    sort_by_feature,
-    tokens,
-)
-
-__all__ = [
-    "MAX_MASK_FEATURES",
-    "bit",
-    "blocks",
-    "covers",
-    "decode_id",
-    "low_mask",
-    "mask_of",
-    "has_both_signs",
-    "negate_all",
-    "sort_by_feature",
-    "tokens",
-]

@@ -1,7 +1,8 @@
 """Rule sets wider than one 62-bit word: frontier, then per-row completion.
 
-A profile over up to 124 features is two ``bigint`` words: ``w0`` holds
-features 1..62 (bit ``v-1``), ``w1`` features 63..124 (bit ``v-63``).
+A profile is as many ``bigint`` words as its set needs, two at least: the first
+holds features 1..62 (bit ``v-1``), the second features 63..124 (bit ``v-63``),
+and so on. The frontier only fixes features of the first word.
 
 Dense wide sets cannot be searched breadth first to the last feature: the
 frontier of a set with ~90 features and ~4 rules per feature peaks far above
@@ -23,54 +24,29 @@ from typing import Dict, Iterator, List
 
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.functions.bits import MAX_MASK_FEATURES, shift_left
+from nogood.functions.bits import MAX_MASK_FEATURES, bit, blocks, mask_of
 from nogood.operators.complete import models
 from nogood.operators.joins import join_small
 
-WIDE_LIMIT = 2 * MAX_MASK_FEATURES
 # Features fixed by the distributed frontier before each row is completed on
 # its own: up to 2^10 independent pieces of work per set.
 DEFAULT_SPLIT = 10
 # Levels grown between two written steps.
 LEVELS_PER_STEP = 4
-STEP_SCHEMA = "problem_id bigint, w0 bigint, w1 bigint, n int"
+# Profiles handed over together, so a loosely ruled set is never held whole.
+LISTED_AT_ONCE = 10_000
+STEP_SCHEMA = "problem_id bigint, w0 bigint, n int"
 
 
-def _word_bit(v: Column, word: int) -> Column:
-    """Bit of feature ``v`` within ``word`` (0 when it lies in the other word)."""
-    lo = word * MAX_MASK_FEATURES
-    inside = (v > lo) & (v <= lo + MAX_MASK_FEATURES)
-    return F.when(inside, shift_left(F.lit(1).cast("bigint"), v - lo - 1)).otherwise(F.lit(0).cast("bigint"))
-
-
-def _mask(lits: Column, word: int, positive: bool) -> Column:
-    keep = (lambda x: x > 0) if positive else (lambda x: x < 0)
-    return F.aggregate(F.filter(lits, keep), F.lit(0).cast("bigint"), lambda acc, x: acc.bitwiseOR(_word_bit(F.abs(x), word)))
-
-
-def wide_masks(clean: DataFrame) -> DataFrame:
-    """Clean rules of sets with 62 < n <= 124 as two-word masks with ``top``."""
-    c = clean.where((F.col("n_vars") > MAX_MASK_FEATURES) & (F.col("n_vars") <= WIDE_LIMIT))
-    return c.select(
-        "problem_id",
-        _mask(F.col("lits"), 0, True).alias("p0"),
-        _mask(F.col("lits"), 1, True).alias("p1"),
-        _mask(F.col("lits"), 0, False).alias("q0"),
-        _mask(F.col("lits"), 1, False).alias("q1"),
-        F.abs(F.element_at("lits", -1)).cast("int").alias("top"),
-    )
-
-
-def _blocks() -> Column:
-    return (
-        (F.col("w0").bitwiseAND(F.col("p0")) == F.col("p0"))
-        & (F.col("w1").bitwiseAND(F.col("p1")) == F.col("p1"))
-        & (F.col("w0").bitwiseAND(F.col("q0")) == 0)
-        & (F.col("w1").bitwiseAND(F.col("q1")) == 0)
-    )
+def wide_masks(clean: DataFrame, split: int) -> DataFrame:
+    """Clean rules of sets with n > 62 over the first ``split`` features only,
+    as masks ``pos``, ``neg`` with their ``top`` feature."""
+    top = F.abs(F.element_at("lits", -1)).cast("int")
+    rules = clean.where((F.col("n_vars") > MAX_MASK_FEATURES) & (top <= split))
+    return rules.select("problem_id", mask_of(F.col("lits"), True).alias("pos"), mask_of(F.col("lits"), False).alias("neg"), top.alias("top"))
 
 
 @dataclass
@@ -82,37 +58,30 @@ class WideRun:
     split: int
 
     def frontier(self) -> DataFrame:
-        """``problem_id, w0, w1, n, level``: finished rows (``level = n``) and
-        the rows at the split level."""
+        """``problem_id, w0, n, level``: the rows at the split level."""
         return self.spark.read.schema(STEP_SCHEMA + ", level int").parquet(f"{self.run_dir}/frontier")
 
 
 def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_dir: str, split: int = DEFAULT_SPLIT) -> WideRun:
-    """Grow the frontier of sets ``(problem_id, n)`` with 62 < n <= 124 up to
-    ``min(split, n)`` features from their clean rules."""
-    sets = sets.where((F.col("n") > MAX_MASK_FEATURES) & (F.col("n") <= WIDE_LIMIT)).select(
-        "problem_id", F.col("n").cast("int").alias("n")
-    )
-    wide_masks(clean).join(sets.select("problem_id"), "problem_id", "left_semi").write.parquet(f"{run_dir}/rules")
+    """Grow the frontier of sets ``(problem_id, n)`` with n > 62 over their
+    first ``split`` features from their clean rules."""
+    sets = sets.where(F.col("n") > MAX_MASK_FEATURES).select("problem_id", F.col("n").cast("int").alias("n"))
+    wide_masks(clean, split).join(sets.select("problem_id"), "problem_id", "left_semi").write.parquet(f"{run_dir}/rules")
     rules = spark.read.parquet(f"{run_dir}/rules")
     per_top = {int(r[0]): int(r[1]) for r in rules.groupBy("top").count().collect()}
     sets.write.parquet(f"{run_dir}/sets")
     set_rows = spark.read.parquet(f"{run_dir}/sets")
-    zero = F.lit(0).cast("bigint")
-    cur = set_rows.select("problem_id", zero.alias("w0"), zero.alias("w1"), "n")
+    # One row a set grows to many, so they are dealt to all tasks half-way.
+    cur = set_rows.select("problem_id", F.lit(0).cast("bigint").alias("w0"), "n")
     for v in range(1, split + 1):
-        b0 = _word_bit(F.lit(v), 0)
-        b1 = _word_bit(F.lit(v), 1)
-        grown = cur.select(
-            "problem_id",
-            F.explode(F.array(F.struct(F.col("w0").alias("a"), F.col("w1").alias("b")),
-                              F.struct(F.col("w0").bitwiseOR(b0).alias("a"), F.col("w1").bitwiseOR(b1).alias("b")))).alias("s"),
-            "n",
-        ).select("problem_id", F.col("s.a").alias("w0"), F.col("s.b").alias("w1"), "n")
+        if v == (split + 1) // 2:
+            cur = cur.repartition(spark.sparkContext.defaultParallelism, "problem_id", "w0")
+        grown = cur.select("problem_id", F.explode(F.array(F.col("w0"), F.col("w0").bitwiseOR(bit(v)))).alias("w0"), "n")
         if per_top.get(v):
-            r = rules.where(F.col("top") == v).select("problem_id", "p0", "p1", "q0", "q1")
-            grown = join_small(grown, r, ["problem_id"], "left_anti", condition=_blocks(), salt_by=["w0", "w1"], small_rows=per_top[v])
-        if v % LEVELS_PER_STEP == 0 or v == split:
+            r = rules.where(F.col("top") == v).select("problem_id", "pos", "neg")
+            cond = blocks(F.col("w0"), F.col("pos"), F.col("neg"))
+            grown = join_small(grown, r, ["problem_id"], "left_anti", condition=cond, salt_by=["w0"], small_rows=per_top[v])
+        if v % LEVELS_PER_STEP == 0 and v < split:
             grown.write.parquet(f"{run_dir}/steps/v={v:04d}")
             grown = spark.read.schema(STEP_SCHEMA).parquet(f"{run_dir}/steps/v={v:04d}")
         cur = grown
@@ -120,22 +89,16 @@ def enumerate_wide(spark: SparkSession, clean: DataFrame, sets: DataFrame, run_d
     return WideRun(spark, run_dir, split)
 
 
-def _assignment(w0: int, w1: int, level: int) -> Dict[int, bool]:
-    return {
-        v: bool(((w0 >> (v - 1)) if v <= MAX_MASK_FEATURES else (w1 >> (v - 1 - MAX_MASK_FEATURES))) & 1)
-        for v in range(1, level + 1)
-    }
+def _assignment(w0: int, level: int) -> Dict[int, bool]:
+    return {v: bool((w0 >> (v - 1)) & 1) for v in range(1, level + 1)}
 
 
-def _words(model: Dict[int, bool]):
-    w0 = w1 = 0
+def _words(model: Dict[int, bool], n: int) -> List[int]:
+    words = [0] * max(2, -(-n // MAX_MASK_FEATURES))
     for v, on in model.items():
         if on:
-            if v <= MAX_MASK_FEATURES:
-                w0 |= 1 << (v - 1)
-            else:
-                w1 |= 1 << (v - 1 - MAX_MASK_FEATURES)
-    return w0, w1
+            words[(v - 1) // MAX_MASK_FEATURES] |= 1 << ((v - 1) % MAX_MASK_FEATURES)
+    return words
 
 
 def _open_clauses(rules, level: int) -> List[List[int]]:
@@ -148,23 +111,24 @@ def _rows(pdf: pd.DataFrame):
     """Per frontier row: set, clauses still open, fixed features, n. Clauses
     are built once per (set, level) within a batch."""
     built: Dict[tuple, List[List[int]]] = {}
-    for p, w0, w1, n, level, rules in zip(pdf["problem_id"], pdf["w0"], pdf["w1"], pdf["n"], pdf["level"], pdf["rules"]):
+    for p, w0, n, level, rules in zip(pdf["problem_id"], pdf["w0"], pdf["n"], pdf["level"], pdf["rules"]):
         key = (int(p), int(level))
         if key not in built:
             built[key] = _open_clauses(rules, int(level))
-        yield int(p), built[key], _assignment(int(w0), int(w1), int(level)), int(n)
+        yield int(p), built[key], _assignment(int(w0), int(level)), int(n)
 
 
 def _complete_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        pid, a, b = [], [], []
+        pid, code = [], []
         for p, clauses, assign, n in _rows(pdf):
             for model in models(clauses, assign, n):
-                x, y = _words(model)
                 pid.append(p)
-                a.append(x)
-                b.append(y)
-        yield pd.DataFrame({"problem_id": pid, "w0": a, "w1": b}, dtype="int64")
+                code.append(_words(model, n))
+                if len(pid) == LISTED_AT_ONCE:
+                    yield pd.DataFrame({"problem_id": pid, "code": code})
+                    pid, code = [], []
+        yield pd.DataFrame({"problem_id": pd.Series(pid, dtype="int64"), "code": pd.Series(code, dtype="object")})
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,25 +144,24 @@ def _cubes(run: WideRun, clean: DataFrame) -> DataFrame:
     """Frontier rows with their set's rules (one array per set, count-checked broadcast)."""
     wide_rules = clean.join(run.spark.read.parquet(f"{run.run_dir}/sets").select("problem_id"), "problem_id", "left_semi")
     per_set = wide_rules.groupBy("problem_id").agg(F.collect_list("lits").alias("rules"))
-    return join_small(run.frontier(), per_set, ["problem_id"], "left", salt_by=["w0", "w1"], small_rows=wide_rules.count())
+    return join_small(run.frontier(), per_set, ["problem_id"], "left", salt_by=["w0"], small_rows=wide_rules.count())
 
 
 def wide_solutions(run: WideRun, clean: DataFrame) -> DataFrame:
-    """``problem_id, code``: every allowed profile, ``code = [w0, w1]``.
+    """``problem_id, code``: every allowed profile as its array of words.
 
     Each frontier row is completed by a small DPLL search on the executors
     (``mapInPandas``), over the rules not yet applied."""
-    done = _cubes(run, clean).select("problem_id", "w0", "w1", "n", "level", "rules").mapInPandas(
-        _complete_batches, "problem_id bigint, w0 bigint, w1 bigint"
+    return _cubes(run, clean).select("problem_id", "w0", "n", "level", "rules").mapInPandas(
+        _complete_batches, "problem_id bigint, code array<bigint>"
     )
-    return done.select("problem_id", F.array("w0", "w1").alias("code"))
 
 
 def wide_counts(run: WideRun, clean: DataFrame) -> DataFrame:
     """``problem_id, count`` (double): allowed profiles per set, counted per
     frontier row without listing them, then summed."""
     sets = run.spark.read.parquet(f"{run.run_dir}/sets").select("problem_id")
-    per_row = _cubes(run, clean).select("problem_id", "w0", "w1", "n", "level", "rules").mapInPandas(
+    per_row = _cubes(run, clean).select("problem_id", "w0", "n", "level", "rules").mapInPandas(
         _count_batches, "problem_id bigint, count double"
     )
     totals = per_row.groupBy("problem_id").agg(F.sum("count").alias("count"))

@@ -241,13 +241,6 @@ def _utc_day(df: DataFrame, name: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(name)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _utc_hour(df: DataFrame, name: str):
-    """The timestamp truncated to its UTC hour, keeping the column's type."""
-    if dict(df.dtypes)[name] == "timestamp_ntz":
-        return F.date_trunc("HOUR", F.col(name))
-    return F.timestamp_micros(F.floor(F.unix_micros(F.col(name)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-
-
 @job
 def violation_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Screened and blocked records per set and UTC observation day."""
@@ -259,10 +252,11 @@ def violation_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def approx_violators_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct blocked records per site, by a HyperLogLog++ sketch (1% rsd)."""
+    """Distinct blocked records per site. Rows are one per record here, so a
+    plain count is exact and costs less than a sketch."""
     sites = _latest(spark, folder).select("site").distinct()
     s = _screened(spark, folder).where(F.col("blocked"))
-    est = s.groupBy("site").agg(F.approx_count_distinct("record_id", rsd=0.01).cast("double").alias("blocked_records"))
+    est = s.groupBy("site").agg(F.count("record_id").cast("double").alias("blocked_records"))
     return sites.join(est, sites["site"].eqNullSafe(est["site"]), "left").select(
         sites["site"], F.coalesce(est["blocked_records"], F.lit(0.0)).alias("blocked_records")
     )
@@ -273,10 +267,8 @@ def approx_violators_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _masked_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Screened records of sets with n <= 62: ``record_id, problem_id, pos, neg, n, size, blocked``."""
-    s = _screened(spark, folder).where(F.col("n") <= MAX_MASK_FEATURES)
-    m = S.record_masks(s)
-    return m.join(s.select("record_id", "n", F.size("lits").alias("size"), "blocked"), "record_id")
+    """Usable latest records of sets with n <= 62, with masks ``pos`` and ``neg``."""
+    return S.record_masks(P.screenable(_classified(spark, folder)).where(F.col("n") <= MAX_MASK_FEATURES))
 
 
 @job
@@ -313,8 +305,8 @@ def profile_completable(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def repair_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest feature changes that make each blocked complete record allowed."""
-    recs = _masked_records(spark, folder).where(F.col("blocked") & (F.col("size") == F.col("n")))
-    codes = recs.select("record_id", "problem_id", F.col("pos").alias("code"), "n")
+    complete = _screened(spark, folder).where((F.col("n") <= MAX_MASK_FEATURES) & F.col("blocked") & (F.size("lits") == F.col("n")))
+    codes = S.record_masks(complete).select("record_id", "problem_id", F.col("pos").alias("code"), "n")
     return S.repair(codes, _solutions(spark, folder))
 
 

@@ -8,13 +8,16 @@ counts, whatever its ``observed_at``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from nogood.functions.literals import has_both_signs
 from nogood.operators.joins import join_small
+from nogood.sources.committed import CommittedTables
 
+COMPACT_EVERY = 16
 PROFILE_COLUMNS = ["record_id", "problem_id", "site", "observed_at", "ingested_at", "lits"]
 
 
@@ -70,27 +73,25 @@ def screenable(classified: DataFrame) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of record versions into the latest-record table in
-    ``table_dir`` and return the new table (written as a new version folder).
+    ``table_dir`` and return the table.
 
-    The table is stored as numbered versions ``v=00000001, ...``; each merge
-    reads the newest version, keeps the greatest ``ingested_at`` per record
-    over old and new rows, and writes the next version. A rerun of the same
-    batch yields the same rows.
+    Each batch is stored as a part of its own, so a merge writes no more than
+    its batch, and the table is the latest version over all parts. Every
+    ``COMPACT_EVERY`` batches the parts are written together once. A rerun of
+    the same batch yields the same rows.
     """
-    versions = _versions(spark, table_dir)
-    current = None
-    if versions:
-        current = spark.read.parquet(f"{table_dir}/v={versions[-1]:08d}")
-    rows = batch.select(*PROFILE_COLUMNS)
-    merged = latest(rows if current is None else current.select(*PROFILE_COLUMNS).unionByName(rows))
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.parquet(f"{table_dir}/v={nxt:08d}")
-    return spark.read.parquet(f"{table_dir}/v={nxt:08d}")
-
-
-def _versions(spark: SparkSession, table_dir: str):
-    try:
-        df = spark.read.parquet(table_dir).select("v").distinct()
-    except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in df.collect())
+    tables = CommittedTables(spark, table_dir)
+    number = 1 + max((int(name.split("-")[1]) for name in tables.names()), default=0)
+    tables.write(f"part-{number:08d}", latest(batch.select(*PROFILE_COLUMNS)))
+    if number % COMPACT_EVERY == 0:
+        tables.write(f"whole-{number:08d}", latest_table(tables))
+    return latest_table(tables)
+
+
+def latest_table(tables: CommittedTables) -> DataFrame:
+    """The newest whole table and the parts after it, merged."""
+    whole = max((name for name in tables.names() if name.startswith("whole-")), default=None)
+    after = whole.split("-")[1] if whole else ""
+    parts = [name for name in tables.names() if name.startswith("part-") and name.split("-")[1] > after]
+    read = [tables.read(name) for name in ([whole] if whole else []) + parts]
+    return read[0] if len(read) == 1 else latest(reduce(DataFrame.unionByName, read))
