@@ -9,7 +9,7 @@ neighbours share most bits, and cut into leaves of like size. A tree over them
 holds in each node the bits that all fingerprints below share and that its
 parent doesn't hold. A search adds up the differences to the nodes on its way
 down and drops a whole group once they pass the limit. The tree over the
-leaves (at most ``MAX_LEAVES``) sends each fingerprint to the leaves that may
+leaves (``MIN_LEAVES`` to ``MAX_LEAVES``) sends each fingerprint to the leaves that may
 hold a partner; in each leaf a tree over its own fingerprints finds them.
 """
 
@@ -30,7 +30,7 @@ from nogood.llm.components import connected_components
 from nogood.llm.stored import stored
 
 LEAF_SIZE = 4096
-MAX_LEAVES = 1 << 16
+MIN_LEAVES, MAX_LEAVES = 64, 1 << 16
 FANOUT = 8
 _SIGN = np.uint64(1 << 63)
 _BLOCK = 1 << 16  # words hashed at a time
@@ -138,7 +138,8 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     of fingerprints that differ in at most ``max_bits`` bits. Not every pair
     of a close group has a link of its own."""
     ranked = distinct.select("fp", gray_rank(F.col("fp")).alias("rank"))
-    leaves = max(1, min(MAX_LEAVES, distinct.count() // LEAF_SIZE))
+    count = distinct.count()
+    leaves = max(1, min(max(MIN_LEAVES, count // LEAF_SIZE), MAX_LEAVES, count))
     cuts = np.zeros(0, dtype=np.int64)
     if leaves > 1:
         at = [i / leaves for i in range(1, leaves)]
