@@ -34,6 +34,7 @@ MIN_LEAVES, MAX_LEAVES = 64, 1 << 16
 FANOUT = 8
 _SIGN = np.uint64(1 << 63)
 _BLOCK = 1 << 16  # words hashed at a time
+_AT_ONCE = 256  # fingerprints searched at a time, as each may match a whole leaf
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -126,8 +127,8 @@ def _links_of_leaf(member: np.ndarray, fp: np.ndarray, limit: int) -> tuple[np.n
     fps, own = fp.view(np.uint64), np.flatnonzero(member)
     tree = Tree.over(fps[own], np.full(len(own), ~np.uint64(0)))
     parent = np.arange(len(fps))
-    for at in range(0, len(fps), LEAF_SIZE):
-        query, found = tree.near(fps[at : at + LEAF_SIZE], limit)
+    for at in range(0, len(fps), _AT_ONCE):
+        query, found = tree.near(fps[at : at + _AT_ONCE], limit)
         parent = _roots(parent, query + at, own[found])
     tied = np.flatnonzero(parent != np.arange(len(fps)))
     return fp[tied], fp[parent[tied]]
@@ -157,8 +158,8 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, len(b), LEAF_SIZE):
-                fp, rank, leaf = (c.to_numpy() for c in b.slice(at, LEAF_SIZE).columns)
+            for at in range(0, len(b), _AT_ONCE):
+                fp, rank, leaf = (c.to_numpy() for c in b.slice(at, _AT_ONCE).columns)
                 query, to = tree.near(fp.view(np.uint64), max_bits)
                 to = number[to]
                 yield pa.RecordBatch.from_arrays(
