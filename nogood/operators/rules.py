@@ -18,6 +18,7 @@ decide whether the per-set lookup table is broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ class RuleLoad:
     clean: DataFrame  # problem_id, lits, k, n_vars
 
 
-def resolve_sets(rule_sets: DataFrame, rule_lines: DataFrame) -> DataFrame:
-    """Per set: ``problem_id, origin, path, n, semantics, declared``."""
+def resolve_sets(rule_sets: DataFrame, rule_lines: DataFrame, rows: Optional[int] = None) -> DataFrame:
+    """Per set: ``problem_id, origin, path, n, semantics, declared``. ``rows``
+    bounds the number of files that sets name, if known."""
     heads = rule_text.headers(rule_lines)
     sets = rule_sets.select(
         "problem_id",
@@ -50,7 +52,10 @@ def resolve_sets(rule_sets: DataFrame, rule_lines: DataFrame) -> DataFrame:
         F.col("n_vars").cast("int").alias("n_vars"),
         F.lower(F.trim("semantics")).alias("semantics"),
     )
-    j = join_small(sets, heads, ["path"], "left", condition=F.col("origin") == F.lit("text"), salt_by=["problem_id"])
+    if rows is not None:
+        # Lines of files that no set names must not count against the bound.
+        heads = join_small(heads, sets.select("path").distinct(), ["path"], "left_semi", salt_by=["declared"], small_rows=rows)
+    j = join_small(sets, heads, ["path"], "left", condition=F.col("origin") == F.lit("text"), salt_by=["problem_id"], small_rows=rows)
     is_text = F.col("origin") == F.lit("text")
     return j.select(
         "problem_id",
@@ -67,25 +72,19 @@ def _forbid_form(lits, semantics):
 
 
 def load_rules(src: RuleSources) -> RuleLoad:
-    sets = resolve_sets(src.rule_sets, src.rule_lines)
+    n_sets = src.rule_sets.count()  # bounds every small side below
+    sets = resolve_sets(src.rule_sets, src.rule_lines, n_sets)
 
     text_sets = sets.where(F.col("origin") == "text").select("path", "problem_id", "n", "semantics")
-    lines = join_small(src.rule_lines, text_sets, ["path"], "inner", salt_by=["line_no"])
+    lines = join_small(src.rule_lines, text_sets, ["path"], "inner", salt_by=["line_no"], small_rows=n_sets)
     tagged = rule_text.classify_lines(lines.select("path", "line_no", "value", "problem_id", "n", "semantics"))
     bad_lines = tagged.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
-    line_sem = join_small(
-        tagged.where(F.col("lits").isNotNull()).select("problem_id", "line_no", "lits"),
-        text_sets.select("problem_id", "semantics"),
-        ["problem_id"],
-        "inner",
-        salt_by=["line_no"],
-    )
-    text_read = line_sem.select("problem_id", _forbid_form(F.col("lits"), F.col("semantics")).alias("lits"))
+    text_read = tagged.where(F.col("lits").isNotNull()).select("problem_id", _forbid_form(F.col("lits"), F.col("semantics")).alias("lits"))
 
     table_sets = sets.where(F.col("origin") == "table").where(F.col("n").isNotNull()).select(
         "problem_id", "n", "semantics"
     )
-    rules = rule_table.classify_rules(rule_table.group_rules(src.rule_literals), table_sets)
+    rules = rule_table.classify_rules(rule_table.group_rules(src.rule_literals), table_sets, n_sets)
     bad_literals = rules.where(F.col("reason").isNotNull()).select("problem_id", "rule_id", "reason")
     table_read = rules.where(F.col("reason").isNull()).select(
         "problem_id", _forbid_form(F.col("lits"), F.col("semantics")).alias("lits")
@@ -98,7 +97,7 @@ def load_rules(src: RuleSources) -> RuleLoad:
     )
     clean_sets = read.where(~F.col("tautology")).select("problem_id", "lits").distinct()
     clean = join_small(
-        clean_sets, sets.select("problem_id", F.col("n").alias("n_vars")), ["problem_id"], "inner", salt_by=["lits"]
+        clean_sets, sets.select("problem_id", F.col("n").alias("n_vars")), ["problem_id"], "inner", salt_by=["lits"], small_rows=n_sets
     ).select("problem_id", "lits", F.size("lits").alias("k"), "n_vars")
     return RuleLoad(sets=sets, read=read, bad_lines=bad_lines, bad_literals=bad_literals, clean=clean)
 

@@ -8,6 +8,8 @@ when a row holds a null literal, a zero, or a feature above n.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ def group_rules(rule_literals: DataFrame) -> DataFrame:
     )
 
 
-def classify_rules(grouped: DataFrame, table_sets: DataFrame) -> DataFrame:
+def classify_rules(grouped: DataFrame, table_sets: DataFrame, set_rows: Optional[int] = None) -> DataFrame:
     """Attach ``n`` and ``semantics`` of table sets and a ``reason`` per rule.
 
     ``table_sets`` holds ``problem_id, n, semantics`` for sets of origin table.
     """
-    j = join_small(grouped, table_sets, ["problem_id"], "left", salt_by=["rule_id"])
+    j = join_small(grouped, table_sets, ["problem_id"], "left", salt_by=["rule_id"], small_rows=set_rows)
     reason = (
         F.when(F.col("n").isNull(), "unknown_set")
         .when(F.col("has_null"), "null_literal")

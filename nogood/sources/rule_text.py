@@ -26,12 +26,13 @@ RULE_LINE_START = "^-?[0-9]"
 def read_rule_files(spark: SparkSession, paths) -> DataFrame:
     """Raw text files as ``(path, line_no, value)`` rows, one per line.
 
-    Line numbers come from the position in the file, so each file is read
+    ``path`` is the plain file path, without a scheme such as ``file:``, as rule
+    sets name their files. Line numbers come from the position in the file, so each file is read
     whole by one task (``wholetext``) and split on the executors.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value")
-    )
+    # The metadata column holds a URI, in which a plus sign is no blank.
+    plain = F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^[a-z0-9]+:(//[^/]*)?", ""), r"\+", "%2B")
+    files = spark.read.text(paths, wholetext=True).select(F.url_decode(plain).alias("path"), F.col("value"))
     return files.select(
         "path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "value")
     ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
@@ -54,7 +55,7 @@ def headers(rule_lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag every rule line of text sets.
 
-    ``lines`` must carry ``path, line_no, value, problem_id, n`` (``n`` may be
+    ``lines`` must carry ``path, line_no, value, problem_id, n, semantics`` (``n`` may be
     null). Returns the rule lines only, with ``lits array<int>`` (the
     distinct literals of a valid line, as written), ``empty`` (lone zero) and
     ``reason`` (null when usable).
@@ -80,6 +81,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     return rl.select(
         "problem_id",
+        "semantics",
         "path",
         "line_no",
         "value",

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from nogood.sources.rule_text import read_rule_files
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +29,14 @@ class RuleSources:
             read_table(spark, folder, "rule_lines"),
             read_table(spark, folder, "rule_literals"),
         )
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, paths, semantics: str = "cnf") -> "RuleSources":
+        """Rule text files as they are, one rule set each, numbered by path from 1."""
+        lines = read_rule_files(spark, paths)
+        number = F.row_number().over(Window.orderBy("path")).cast("bigint")
+        sets = lines.select("path").distinct().select(
+            number.alias("problem_id"), F.lit("text").alias("origin"), "path", F.lit(None).cast("int").alias("n_vars"), F.lit(semantics).alias("semantics")
+        )
+        literals = spark.createDataFrame([], "problem_id bigint, rule_id bigint, lit int, loaded_at timestamp")
+        return cls(sets, lines, literals)
