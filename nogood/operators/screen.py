@@ -52,7 +52,7 @@ def word_masks(lits: Column, words: int, positive: bool) -> List[Column]:
     ]
 
 
-def _with_words(df: DataFrame, words: int, prefix: str) -> DataFrame:
+def with_words(df: DataFrame, words: int, prefix: str) -> DataFrame:
     p = word_masks(F.col("lits"), words, True)
     q = word_masks(F.col("lits"), words, False)
     return df.select(
@@ -60,7 +60,7 @@ def _with_words(df: DataFrame, words: int, prefix: str) -> DataFrame:
     )
 
 
-def _covers(words: int, rule, rec) -> Column:
+def covers(words: int, rule, rec) -> Column:
     """Rule literals are a subset of record literals, word by word."""
     parts = []
     for i in range(words):
@@ -71,11 +71,11 @@ def _covers(words: int, rule, rec) -> Column:
 
 def rule_words(clean: DataFrame, words: int) -> DataFrame:
     """Clean rules with word masks: ``problem_id, lits, rp*, rq*``."""
-    return _with_words(clean.select("problem_id", "lits"), words, "r")
+    return with_words(clean.select("problem_id", "lits"), words, "r")
 
 
 def record_words(records: DataFrame, words: int) -> DataFrame:
-    return _with_words(records, words, "c")
+    return with_words(records, words, "c")
 
 
 def broken_counts(records: DataFrame, clean: DataFrame, words: int) -> DataFrame:
@@ -90,7 +90,7 @@ def broken_counts(records: DataFrame, clean: DataFrame, words: int) -> DataFrame
     broken = F.size(
         F.filter(
             F.coalesce(F.col("__rules"), empty),
-            lambda r: _covers(words, lambda c: r[c], F.col),
+            lambda r: covers(words, lambda c: r[c], F.col),
         )
     )
     out_cols = [c for c in records.columns]
@@ -101,7 +101,7 @@ def violations(records: DataFrame, clean: DataFrame, words: int) -> DataFrame:
     """One row per (record, broken rule): ``record_id, problem_id, lits``."""
     rules = rule_words(clean, words).withColumnRenamed("lits", "rule_lits")
     rec = record_words(records.select("record_id", "problem_id", "lits"), words)
-    cond = _covers(words, F.col, F.col)
+    cond = covers(words, F.col, F.col)
     j = join_small(rec, rules, ["problem_id"], "inner", condition=cond, salt_by=["record_id"])
     return j.select("record_id", "problem_id", F.col("rule_lits").alias("lits"))
 

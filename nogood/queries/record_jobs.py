@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nogood.functions.bits import MAX_MASK_FEATURES
+from nogood.operators import history as H
 from nogood.operators import screen as SC
 from nogood.operators import solutions as S
+from nogood.operators.joins import join_small
 from nogood.queries.common import job, reused, rule_load, run_dir, table, write_and_read
 from nogood.queries.enumeration_jobs import ENUMERATION_CTES, mask_inputs, _solutions
 from nogood.queries.rule_jobs import CLEAN_RULES_CTES
@@ -241,6 +243,23 @@ def _utc_day(df: DataFrame, name: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(name)) / F.lit(86_400_000_000)).cast("int"))
 
 
+@job
+def overturned_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of table sets that are blocked by the rules known when they
+    arrived but not by today's, or the other way round."""
+    load = rule_load(spark, folder)
+    sets = load.sets.where((F.col("origin") == "table") & F.col("n").isNotNull()).select("problem_id", "n", "semantics")
+    records = join_small(_screened(spark, folder), sets.select("problem_id"), ["problem_id"], "left_semi", salt_by=["record_id"])
+    records = records.withColumn("arrived", H.utc_micros(records, "ingested_at"))
+    max_n = load.sets.agg(F.max("n")).collect()[0][0] or 1
+    versions = H.rule_versions(table(spark, folder, "rule_literals"), sets)
+    then = H.blocked_at(records, versions, "arrived", SC.word_count(max_n)).withColumn("blocked_then", F.lit(True))
+    both = records.join(then, "record_id", "left").select(
+        "record_id", "problem_id", F.coalesce("blocked_then", F.lit(False)).alias("blocked_then"), F.col("blocked").alias("blocked_now")
+    )
+    return both.where(F.col("blocked_then") != F.col("blocked_now"))
+
+
 @job
 def violation_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Screened and blocked records per set and UTC observation day."""
@@ -319,6 +338,7 @@ __all__ = [
     "top_violated_rules",
     "violation_rates_by_site",
     "violation_daily",
+    "overturned_verdicts",
     "approx_violators_by_site",
     "profile_masks",
     "profile_completions",

@@ -7,6 +7,8 @@ replaces an existing snapshot.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,18 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select("problem_id", "level", "id")
 
 
+def write_csv(frontier: DataFrame, path: str) -> None:
+    """The same rows as plain text: a file of one id a line, without a header,
+    in a folder for each level and set. Fails if ``path`` exists."""
+    frontier.select("level", "problem_id", "id").write.mode("errorifexists").partitionBy("level", "problem_id").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, level: Optional[int] = None) -> DataFrame:
+    """Rows written by ``write_csv``; with ``level`` only that level's files are read."""
+    rows = spark.read.schema("id bigint, level int, problem_id bigint").csv(path).select("problem_id", "level", "id")
+    return rows if level is None else rows.where(F.col("level") == level)
+
+
 def check(rows: DataFrame, sets: DataFrame, masks: DataFrame) -> DataFrame:
     """Label each distinct ``(problem_id, level, id)``: ``unknown_set``,
     ``bad_level``, ``out_of_range``, ``blocked`` (by a rule with
