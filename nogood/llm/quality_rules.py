@@ -7,7 +7,7 @@ allowed if an exact binomial test shows that it rejects at most a stated share
 of good documents. The stated share and error chance of a stratum are divided
 among its rules, and cutoffs are tested from the mildest on, up to the first
 that fails, so all guarantees hold together. Among the allowed cutoffs the one
-that separates good from bad labels best is used; a rule without an allowed
+that separates good from bad labels best is used, with good ones weighing more; a rule without an allowed
 cutoff rejects nothing.
 
 Everything here is built-in column functions.
@@ -25,6 +25,9 @@ from nogood.llm.stored import stored
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 RULES = ("symbols", "capitals", "repeated_lines")
 FIRST_CUTOFF, CUTOFF_STEP, CUTOFFS = 0.01, 1.2, 32
+# Among the allowed cutoffs, losing a share of the good documents weighs as much
+# as keeping so many times that share of the bad ones.
+GOOD_COSTS = 10
 # Documents of fewer words than this make up the first stratum, the others the second.
 SHORT_WORDS = 150
 
@@ -172,10 +175,10 @@ def learn_cutoffs(levels: DataFrame, risk: float, error: float) -> DataFrame:
         )
         .withColumn("p", binomial_at_most(F.col("good_out"), F.col("all_good"), share))
         .withColumn("worst", F.max("p").over(from_mild))
-        .where((F.col("worst") <= chance) & (F.col("bad_out") > 0))
-        .withColumn("gain", F.col("bad_out") / F.col("all_bad") - F.col("good_out") / F.col("all_good"))
+        .where((F.col("worst") <= chance) & (F.col("all_bad") > 0))
+        .withColumn("gain", F.col("bad_out") / F.col("all_bad") - GOOD_COSTS * F.col("good_out") / F.col("all_good"))
     )
-    best = tested.groupBy("stratum", "rule").agg(F.max(F.struct("gain", "level"))["level"].alias("level"))
+    best = tested.where("gain > 0").groupBy("stratum", "rule").agg(F.max(F.struct("gain", "level"))["level"].alias("level"))
     return best.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == r, F.col("level"))).alias(f"{r}_limit") for r in RULES))
 
 
