@@ -8,13 +8,17 @@ filter) and if enough words follow the shared one in both (positional filter).
 A 64-bit sum of the words' hash bits without carry rules out most of the other
 pairs. What is left is verified on the full sets.
 
-Lines with equal sets are one *class* from the start. How rare a word is comes
+Lines with equal sets are one *class* from the start. Of the many slight variants
+that popular lines have, most are settled before the join: classes that agree
+in three min-hashes form a group, and those that match the earliest class of
+their group go. So the join never meets all pairs of variants. How rare a word is comes
 from a table of ``RARITY_SLOTS`` hashed counts over all lines; any order gives
 the same matches, a good one gives fewer candidates.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
@@ -23,10 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nogood.llm import words as W
+from nogood.llm.bit_table import BitTable
+from nogood.llm.count_table import gather_counts
 from nogood.llm.stored import stored
 
 RARITY_SLOTS = 1 << 19
 FILTER_BITS = 1 << 26
+GROUPINGS = 2  # ways to group classes by three min-hashes
 _HASH_BITS = 39  # of a word's code; above them 5 bits of its rarity
 _LINES = 1 << 19  # lines worked on at a time
 
@@ -53,28 +60,14 @@ def _line_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 
 def word_rarity(docs: DataFrame, text_column: str) -> np.ndarray:
     """Rarity class (0 rare, 31 common) of each of the hashed slots."""
-    rows = 1 << 12
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_SLOTS, dtype=np.int64)
-        for batch in batches:
-            for part in W.slices(batch, text_column):
-                for _, _, h, _ in _line_words(part.column(0)):
-                    seen += np.bincount((h % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
-        parts = seen.reshape(-1, rows)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(list(parts))], ["part", "seen"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.stack(b.to_numpy(zero_copy_only=False)).sum(axis=0) for b in parts["seen"].chunks if len(b))
-        return pa.table({"part": parts["part"][:1], "seen": [total]})
+    def count(batch: pa.RecordBatch, table: np.ndarray) -> None:
+        for part in W.slices(batch, text_column):
+            for _, _, h, _ in _line_words(part.column(0)):
+                np.add.at(table, (h % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
 
-    counted = docs.select(text_column).mapInArrow(count, "part bigint, seen array<bigint>")
-    # The parts make up one table of fixed size.
-    parts = counted.groupBy("part").applyInArrow(add, "part bigint, seen array<bigint>").toPandas()
-    total = np.zeros((RARITY_SLOTS // rows, rows))
-    for part, seen in zip(parts["part"], parts["seen"]):
-        total[part] = seen
-    return np.minimum(np.log2(total.ravel() + 1), 31).astype(np.uint64)
+    seen = gather_counts(docs.select(text_column), RARITY_SLOTS, count)
+    return np.minimum(np.log2(seen + 1), 31).astype(np.uint64)
 
 
 def _sets(column: pa.Array, rarity: np.ndarray):
@@ -97,6 +90,14 @@ def _needed(total, similarity: float):
     return F.ceil(total * similarity / (1 + similarity) - 1e-9)
 
 
+def _least_three(code: np.ndarray, first: np.ndarray, grouping: int) -> np.ndarray:
+    """One number from three min-hashes of every set."""
+    total = np.zeros(len(first), dtype=np.uint64)
+    for k in range(3 * grouping, 3 * grouping + 3):
+        total = W.mix(total + np.minimum.reduceat(W.mix(code + np.uint64((k + 1) << 50)), first))
+    return total.view(np.int64)
+
+
 def line_classes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """One row per line that has a word: ``id``, ``line`` (from 0), ``key`` of
     its set, and the set's ``size``, ``sketch`` and first words."""
@@ -107,59 +108,74 @@ def line_classes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> Data
             for part in W.slices(batch, "text"):
                 for text, number, key, code, first in _sets(part.column(1), sent.value):
                     size = np.diff(first)
+                    groups = [_least_three(code, first[:-1], g) for g in range(GROUPINGS)]
                     sketch = np.bitwise_xor.reduceat(np.uint64(1) << (W.mix(code) >> np.uint64(58)), first[:-1])
                     head = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                     ends = np.concatenate([[0], np.cumsum(head)])
                     at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first[:-1], head)
                     words = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((W.mix(code[at]) >> np.uint64(33)).astype(np.int32)))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(text)), *map(pa.array, (number.astype(np.int32), key, size.astype(np.int32), sketch.view(np.int64))), words],
-                        ["id", "line", "key", "size", "sketch", "words"],
+                        [part.column(0).take(pa.array(text)), *map(pa.array, (number.astype(np.int32), key, size.astype(np.int32), sketch.view(np.int64), *groups)), words],
+                        names,
                     )
 
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, sketch bigint, words array<int>"
+    grouped = [f"group{g}" for g in range(GROUPINGS)]
+    names = ["id", "line", "key", "size", "sketch", *grouped, "words"]
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, sketch bigint, {' bigint, '.join(grouped)} bigint, words array<int>"
     return docs.mapInArrow(run, schema)
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of class keys that pass all filters."""
+def _close(a_size, b_size, a_sketch, b_sketch, similarity: float):
+    """Length filter, and the sketches' bound on how many words differ."""
+    total = a_size + b_size
+    return (
+        (a_size >= similarity * b_size - 1e-9)
+        & (b_size >= similarity * a_size - 1e-9)
+        & (F.bit_count(a_sketch.bitwiseXOR(b_sketch)) <= total - 2 * _needed(total, similarity))
+    )
+
+
+def _group_pairs(classes: DataFrame, similarity: float) -> DataFrame:
+    """Each class ``b`` with the earliest class ``a`` of a group of its own."""
+    pairs = []
+    for g in range(GROUPINGS):
+        group = f"group{g}"
+        first = classes.groupBy(group).agg(F.min(F.struct("earliest", "key", "size", "sketch")).alias("first"))
+        close = _close(F.col("first.size"), F.col("size"), F.col("first.sketch"), F.col("sketch"), similarity)
+        pairs.append(classes.join(first, group).where((F.col("first.key") != F.col("key")) & close).select(F.col("first.key").alias("a"), F.col("key").alias("b")))
+    return reduce(DataFrame.union, pairs).distinct()
+
+
+def _join_pairs(classes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of classes that pass the filters."""
     # A shared word and its place and set size travel in one number.
-    packed = F.shiftleft(F.col("word").cast("bigint"), 32).bitwiseOR(F.least(F.col("size"), F.lit(0xFFFF)) * 65536 + F.least(F.col("place"), F.lit(0xFFFF)))
+    limit = 0xFFFF
+    packed = F.shiftleft(F.col("word").cast("bigint"), 32).bitwiseOR(F.least(F.col("size"), F.lit(limit)) * (limit + 1) + F.least(F.col("place"), F.lit(limit)))
     heads = classes.select("key", "sketch", "size", F.posexplode("words").alias("place", "word")).select(packed.alias("packed"), "key", "sketch")
     a, b = heads.alias("a"), heads.alias("b")
-    size = lambda t: F.shiftright(F.col(f"{t}.packed"), 16).bitwiseAND(F.lit(0xFFFF))
-    rest = lambda t: size(t) - F.col(f"{t}.packed").bitwiseAND(F.lit(0xFFFF))
-    long = (size("a") == 0xFFFF) | (size("b") == 0xFFFF)  # left to the last check
-    total = size("a") + size("b")
-    near = (
-        (size("a") >= similarity * size("b") - 1e-9)
-        & (size("b") >= similarity * size("a") - 1e-9)
-        & (F.least(rest("a"), rest("b")) >= _needed(total, similarity))
-        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= total - 2 * _needed(total, similarity))
+    size = lambda t: F.shiftright(F.col(f"{t}.packed"), 16).bitwiseAND(F.lit(limit))
+    rest = lambda t: size(t) - F.col(f"{t}.packed").bitwiseAND(F.lit(limit))
+    long = (size("a") == limit) | (size("b") == limit)  # left to the last check
+    near = (F.least(rest("a"), rest("b")) >= _needed(size("a") + size("b"), similarity)) & _close(
+        size("a"), size("b"), F.col("a.sketch"), F.col("b.sketch"), similarity
     )
     same_word = F.shiftright("a.packed", 32) == F.shiftright("b.packed", 32)
     return a.join(b, same_word & (F.col("a.key") < F.col("b.key")) & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
-def _key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that holds every key."""
-    slot = F.pmod("key", F.lit(FILTER_BITS))
-    rows = keys.select((slot / 4096).cast("int").alias("part"), (slot % 4096).cast("int").alias("at")).distinct()
-    table = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-
-    def pack(group: pa.Table) -> pa.Table:
-        bits = np.zeros(4096, dtype=bool)
-        bits[group["at"].to_numpy()] = True
-        return pa.table({"part": group["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    for r in rows.groupBy("part").applyInArrow(pack, "part int, bits binary").toLocalIterator():
-        table[r["part"] * 512 : r["part"] * 512 + 512] = np.frombuffer(r["bits"], dtype=np.uint8)
-    return table
+def _matches(docs: DataFrame, rarity: np.ndarray, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
+    pairs = stored(pairs, "line-pairs")
+    sets = stored(_full_sets(docs, rarity, pairs.select(F.explode(F.array("a", "b")).alias("key"))), "line-sets")
+    one = lambda t: sets.select(F.col("key").alias(t), F.col("words").alias(f"{t}_words"))
+    total = F.size("a_words") + F.size("b_words")
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    return pairs.join(one("a"), "a").join(one("b"), "b").where(shared >= _needed(total, similarity)).select("a", "b")
 
 
 def _full_sets(docs: DataFrame, rarity: np.ndarray, keys: DataFrame) -> DataFrame:
     """``key`` and all ``words`` of the classes in ``keys``, and of few others."""
-    sent = docs.sparkSession.sparkContext.broadcast((rarity, _key_filter(keys)))
+    sent = docs.sparkSession.sparkContext.broadcast((rarity, BitTable.of(keys, FILTER_BITS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, table = sent.value
@@ -167,9 +183,7 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, keys: DataFrame) -> DataFram
             seen: set[int] = set()
             for part in W.slices(batch, "text"):
                 for _, _, key, code, first in _sets(part.column(1), rarity):
-                    slot = key % FILTER_BITS
-                    held = np.flatnonzero(table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                    new = [i for i in held.tolist() if not (key[i] in seen or seen.add(key[i]))]
+                    new = [i for i in np.flatnonzero(table.holds(key)).tolist() if not (key[i] in seen or seen.add(key[i]))]
                     sets = pa.array([code[first[i] : first[i + 1]].view(np.int64) for i in new], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([pa.array(key[new], pa.int64()), sets], ["key", "words"])
 
@@ -177,32 +191,31 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, keys: DataFrame) -> DataFram
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every line that has a word, and whether an earlier line matches it.
+    """Every line that has a word, and whether it repeats an earlier line.
 
-    Lines are ordered by the document's id and their place in it. Returns the
-    id column, ``line`` (from 0) and ``repeated``. Lines without a word match
-    nothing and have no row; rows that share an id count as one document.
+    Lines are ordered by the document's id and their place in it. Every
+    repeated line matches an earlier one, and no two of the others match.
+    Returns the id column, ``line`` (from 0) and ``repeated``. Lines without a
+    word match nothing and have no row; rows that share an id count as one
+    document.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rarity = word_rarity(docs, "text")
     lines = stored(line_classes(docs, rarity, similarity), "lines")
-    place = F.struct("id", "line")
-    classes = stored(
-        lines.groupBy("key").agg(F.min(place).alias("earliest"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("words").alias("words")),
-        "line-classes",
-    )
-    pairs = stored(_candidates(classes, similarity), "line-candidates")
-    sets = stored(_full_sets(docs, rarity, pairs.select(F.explode(F.array("a", "b")).alias("key"))), "line-sets")
-    one = lambda t: sets.select(F.col("key").alias(t), F.col("words").alias(f"{t}_words"))
-    total = F.size("a_words") + F.size("b_words")
-    matches = pairs.join(one("a"), "a").join(one("b"), "b").where(F.size(F.array_intersect("a_words", "b_words")) >= _needed(total, similarity))
-    both = matches.select("a", "b").union(matches.select("b", "a"))
-    earliest = classes.select("key", "earliest")
-    partner = (
-        both.join(earliest.withColumnRenamed("key", "b"), "b").groupBy("a").agg(F.min("earliest").alias("partner")).withColumnRenamed("a", "key")
-    )
-    first = stored(earliest.join(partner, "key", "left").select("key", F.least("earliest", "partner").alias("first")), "line-partners")
-    return lines.join(first, "key").select(F.col("id").alias(id_column), "line", (F.struct("id", "line") != F.col("first")).alias("repeated"))
+    same = [F.first(c).alias(c) for c in lines.columns if c not in ("id", "line", "key")]
+    classes = stored(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("earliest"), *same), "line-classes")
+
+    variants = stored(_matches(docs, rarity, _group_pairs(classes, similarity), similarity).select(F.col("b").alias("key")).distinct(), "variants")
+    others = classes.join(variants, "key", "left_anti")
+    pairs = _matches(docs, rarity, _join_pairs(others, similarity), similarity)
+    when = lambda t: classes.select(F.col("key").alias(t), F.col("earliest").alias(f"{t}_earliest"))
+    ordered = pairs.join(when("a"), "a").join(when("b"), "b")
+    later = ordered.select(F.when(F.col("a_earliest") < F.col("b_earliest"), F.col("b")).otherwise(F.col("a")).alias("key"))
+    gone = stored(variants.union(later).distinct().withColumn("gone", F.lit(True)), "repeated-classes")
+
+    first = classes.select("key", "earliest").join(gone, "key", "left")
+    repeated = F.coalesce("gone", F.struct("id", "line") != F.col("earliest"))
+    return lines.select("id", "line", "key").join(first, "key").select(F.col("id").alias(id_column), "line", repeated.alias("repeated"))
 
 
 def count_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
