@@ -31,8 +31,9 @@ from tokenizers import Tokenizer
 
 from nogood.llm import words as W
 
-# Words remembered by an encoder; the table is emptied when it is full.
-REMEMBERED = 700_000
+# Chunks of text, words and pairs of tokens that a worker remembers, in about
+# 300 MB; a table is emptied when it is full.
+CHUNKS, WORDS, PAIRS = 600_000, 200_000, 400_000
 _END = "\n"  # stands for the word end; no byte symbol is a newline
 _NEVER = 1 << 60
 
@@ -122,7 +123,7 @@ class Encoder:
                     continue
                 pair = before << 20 | token
                 if (fits := apart.get(pair)) is None:
-                    if len(apart) > 2 * REMEMBERED:
+                    if len(apart) >= PAIRS:
                         apart.clear()
                     fits = apart[pair] = self.stay_apart(before, token)
                 if not fits:
@@ -147,7 +148,7 @@ class Encoder:
         ids: list[int] = []
         for piece in self.pieces(chunk):
             if (known := self._known.get(piece)) is None:
-                if len(self._known) >= REMEMBERED:
+                if len(self._known) >= WORDS:
                     self._known.clear()
                 known = self._known[piece] = tuple(self.encode_word(piece))
             ids += known
@@ -257,7 +258,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tu
     known = encoder.chunks
     for batch in batches:
         for part in W.slices(batch, batch.schema.names[1]):
-            if len(known) > REMEMBERED:
+            if len(known) >= CHUNKS:
                 known = encoder.chunks = _Chunks(encoder)
             rows = []
             for text in part.column(1).to_pylist():
