@@ -32,8 +32,8 @@ from tokenizers import Tokenizer
 from nogood.llm import words as W
 
 # Chunks of text, words and pairs of tokens that a worker remembers, in about
-# 300 MB; a table is emptied when it is full.
-CHUNKS, WORDS, PAIRS = 600_000, 200_000, 400_000
+# 350 MB; a table is emptied when it is full.
+CHUNKS, WORDS, PAIRS = 600_000, 300_000, 600_000
 _END = "\n"  # stands for the word end; no byte symbol is a newline
 _NEVER = 1 << 60
 
@@ -240,12 +240,13 @@ class _Chunks(dict):
     def __init__(self, encoder: Encoder):
         super().__init__()
         self.encoder, self.ids, self.decoded = encoder, [""], [""]
+        self.names = {i: str(i) for i in encoder.strings}
 
     def __missing__(self, chunk: str) -> int:
         ids = self.encoder.encode_chunk(chunk)
         if ids:
-            self.ids.append(" ".join(map(str, ids)))
-            self.decoded.append(self.encoder.decode(ids))
+            self.ids.append(" ".join(map(self.names.__getitem__, ids)))
+            self.decoded.append(" ".join(map(self.encoder.strings.__getitem__, ids)))
         self[chunk] = at = len(self.ids) - 1 if ids else 0
         return at
 
