@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,3 +71,27 @@ def test_target_like_texts_score_lower(spark):
     assert found[200].score is None and found[3].score == pytest.approx(found[3].target_loss - found[3].background_loss)
     assert all(r.score is None for r in cross_entropy.score_documents(docs, target.where("doc_id < 0")).collect())
     assert cross_entropy.score_documents(documents(spark), target).count() == len(rows())
+
+
+def test_losses_equal_plain_counts_of_many_words(spark):
+    # Made-up words; some 400,000 different words and pairs.
+    rnd = random.Random(8)
+    texts = [(i, " ".join(f"w{int(rnd.paretovariate(0.3)) % 900_000}" for _ in range(6000))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    target = spark.createDataFrame([(i,) for i in range(0, 200, 3)], "doc_id bigint")
+    half = {r.doc_id: r.half for r in docs.selectExpr("doc_id", "pmod(xxhash64('half', text), 2) as half").collect()}
+    seen, vocabulary = {(h, m): Counter() for h in (0, 1) for m in (False, True)}, {""}
+    for i, text in texts:
+        found = text.split()
+        vocabulary.update(found)
+        seen[half[i], i % 3 == 0].update(["", *found, *zip(["", *found], found)])
+    assert len(set().union(*seen.values())) > 400_000
+    size = {k: sum(n for w, n in c.items() if isinstance(w, str)) for k, c in seen.items()}
+    found = {r.doc_id: r for r in cross_entropy.score_documents(docs, target).collect()}
+    for i, text in texts[:20]:
+        words, other = text.split(), 1 - half[i]
+        for wanted, loss in ((True, found[i].target_loss), (False, found[i].background_loss)):
+            count, scale = seen[other, wanted], size[other, True] / size[other, wanted]
+            alone = lambda w: (count[w] * scale + 0.5) / (size[other, True] + 0.5 * len(vocabulary))
+            chance = [(count[b, w] * scale + 20 * alone(w)) / (count[b] * scale + 20) for b, w in zip(["", *words], words)]
+            assert loss == pytest.approx(-sum(map(math.log, chance)) / len(words))
