@@ -11,8 +11,9 @@ pairs. What is left is verified on the full sets.
 Lines with equal sets are one *class* from the start. Of the many slight variants
 that popular lines have, most are settled before the join: classes that agree
 in three min-hashes form a group, and those that match the earliest class of
-their group go. So the join never meets all pairs of variants. How rare a word is comes
-from a table of ``RARITY_SLOTS`` hashed counts over all lines; any order gives
+their group go. So the join never meets all pairs of variants. Lines that match
+nothing in the join are then joined with the settled ones, as the only earlier
+line they match may be one of those. How rare a word is comes from a table of ``RARITY_SLOTS`` hashed counts over all lines; any order gives
 the same matches, a good one gives fewer candidates.
 """
 
@@ -23,19 +24,21 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nogood.llm import words as W
 from nogood.llm.bit_table import BitTable
 from nogood.llm.count_table import gather_counts
 from nogood.llm.stored import stored
+from nogood.operators.joins import fits_broadcast
 
 RARITY_SLOTS = 1 << 19
 FILTER_BITS = 1 << 26
 GROUPINGS = 2  # ways to group classes by three min-hashes
 _HASH_BITS = 39  # of a word's code; above them 5 bits of its rarity
 _LINES = 1 << 19  # lines worked on at a time
+_LIMIT = 0xFFFF  # larger sizes and places are stored as this
 
 
 def _line_breaks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,13 +149,29 @@ def _group_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     return reduce(DataFrame.union, pairs).distinct()
 
 
-def _join_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of classes that pass the filters."""
-    # A shared word and its place and set size travel in one number.
-    limit = 0xFFFF
-    packed = F.shiftleft(F.col("word").cast("bigint"), 32).bitwiseOR(F.least(F.col("size"), F.lit(limit)) * (limit + 1) + F.least(F.col("place"), F.lit(limit)))
-    heads = classes.select("key", "sketch", "size", F.posexplode("words").alias("place", "word")).select(packed.alias("packed"), "key", "sketch")
-    a, b = heads.alias("a"), heads.alias("b")
+def _heads(classes: DataFrame) -> DataFrame:
+    """One row for each of the first words of every class."""
+    # A word and its place and set size travel in one number.
+    packed = F.shiftleft(F.col("word").cast("bigint"), 32).bitwiseOR(F.least(F.col("size"), F.lit(_LIMIT)) * (_LIMIT + 1) + F.least(F.col("place"), F.lit(_LIMIT)))
+    return classes.select("key", "sketch", "size", F.posexplode("words").alias("place", "word")).select(packed.alias("packed"), "key", "sketch")
+
+
+def _heads_with_words_of(heads: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``heads`` whose word is one of ``others``, and few more."""
+    words = others.select(F.shiftright("packed", 32).alias("key"))
+    sent = heads.sparkSession.sparkContext.broadcast(BitTable.of(words, FILTER_BITS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sent.value.holds(batch.column(0).to_numpy() >> 32)))
+
+    return heads.mapInArrow(run, heads.schema)
+
+
+def _join_pairs(one: DataFrame, other: DataFrame, wanted: Column, similarity: float) -> DataFrame:
+    """All ``wanted`` pairs ``a``, ``b`` of classes that pass the filters, from
+    the classes' first words."""
+    a, b, limit = one.alias("a"), other.alias("b"), _LIMIT
     size = lambda t: F.shiftright(F.col(f"{t}.packed"), 16).bitwiseAND(F.lit(limit))
     rest = lambda t: size(t) - F.col(f"{t}.packed").bitwiseAND(F.lit(limit))
     long = (size("a") == limit) | (size("b") == limit)  # left to the last check
@@ -160,7 +179,7 @@ def _join_pairs(classes: DataFrame, similarity: float) -> DataFrame:
         size("a"), size("b"), F.col("a.sketch"), F.col("b.sketch"), similarity
     )
     same_word = F.shiftright("a.packed", 32) == F.shiftright("b.packed", 32)
-    return a.join(b, same_word & (F.col("a.key") < F.col("b.key")) & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    return a.join(b, same_word & wanted & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
 def _matches(docs: DataFrame, rarity: np.ndarray, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -190,11 +209,22 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, keys: DataFrame) -> DataFram
     return docs.mapInArrow(run, "key bigint, words array<bigint>").dropDuplicates(["key"])
 
 
+def _without(classes: DataFrame, keys: DataFrame) -> DataFrame:
+    return classes.join(F.broadcast(keys) if fits_broadcast(keys) else keys, "key", "left_anti")
+
+
+def _later(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``key`` of the later class of every pair."""
+    when = lambda t: classes.select(F.col("key").alias(t), F.struct("earliest", "key").alias(f"{t}_place"))
+    ordered = pairs.join(when("a"), "a").join(when("b"), "b")
+    return ordered.select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every line that has a word, and whether it repeats an earlier line.
 
-    Lines are ordered by the document's id and their place in it. Every
-    repeated line matches an earlier one, and no two of the others match.
+    Lines are ordered by the document's id and their place in it. A line is
+    repeated if it matches any earlier one, whether that one is repeated or not.
     Returns the id column, ``line`` (from 0) and ``repeated``. Lines without a
     word match nothing and have no row; rows that share an id count as one
     document.
@@ -206,12 +236,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     classes = stored(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("earliest"), *same), "line-classes")
 
     variants = stored(_matches(docs, rarity, _group_pairs(classes, similarity), similarity).select(F.col("b").alias("key")).distinct(), "variants")
-    others = classes.join(variants, "key", "left_anti")
-    pairs = _matches(docs, rarity, _join_pairs(others, similarity), similarity)
-    when = lambda t: classes.select(F.col("key").alias(t), F.col("earliest").alias(f"{t}_earliest"))
-    ordered = pairs.join(when("a"), "a").join(when("b"), "b")
-    later = ordered.select(F.when(F.col("a_earliest") < F.col("b_earliest"), F.col("b")).otherwise(F.col("a")).alias("key"))
-    gone = stored(variants.union(later).distinct().withColumn("gone", F.lit(True)), "repeated-classes")
+    others = _without(classes, variants)
+    heads = _heads(others)
+    pairs = _join_pairs(heads, heads, F.col("a.key") < F.col("b.key"), similarity)
+    later = stored(_later(_matches(docs, rarity, pairs, similarity), classes), "later-classes")
+
+    settled = stored(_heads(classes.join(variants, "key", "left_semi")), "settled-words")
+    left = _heads_with_words_of(_heads(_without(others, later)), settled)
+    pairs = _join_pairs(settled, left, F.lit(True), similarity)
+    last = _later(_matches(docs, rarity, pairs, similarity), classes)
+    gone = stored(variants.union(later).union(last).distinct().withColumn("gone", F.lit(True)), "repeated-classes")
 
     first = classes.select("key", "earliest").join(gone, "key", "left")
     repeated = F.coalesce("gone", F.struct("id", "line") != F.col("earliest"))

@@ -7,7 +7,7 @@ from sample import documents, rows, sentence, words
 
 
 def check(found: dict, texts: list[tuple]) -> int:
-    """Every removed line matches an earlier one, and no two others match."""
+    """A line is removed if and only if it matches an earlier one, removed or not."""
     seen, removed = [], 0
     for doc, text in texts:
         for i, line in enumerate((text or "").split("\n")):
@@ -15,10 +15,9 @@ def check(found: dict, texts: list[tuple]) -> int:
             if not own:
                 assert i not in found[doc]
                 continue
-            match = [gone for other, gone in seen if 9 * len(own & other) >= 4 * (len(own) + len(other))]
             gone = i in found[doc]
-            assert match if gone else all(match)
-            seen.append((own, gone))
+            assert gone == any(9 * len(own & other) >= 4 * (len(own) + len(other)) for other in seen)
+            seen.append(own)
             removed += gone
     return removed
 
@@ -48,5 +47,19 @@ def test_many_variants_of_one_line(spark):
     assert check(found, texts) > 100
 
 
+def test_chains_of_variants(spark):
+    """The third line of a chain matches the second one only, which goes itself."""
+    rnd = random.Random(9)
+    texts = []
+    for i in range(0, 120, 3):
+        line = [f"{w}{i}x{k}" for k, w in enumerate(sentence(rnd, "en", 30).split())]
+        for k in range(3):
+            line[3 * k : 3 * k + 3] = [f"new{i}x{k}x{n}" for n in range(3)]
+            texts.append((i + k, " ".join(line)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = {r.doc_id: set(r.repeated_lines) for r in lines.count_repeated_lines(docs).collect()}
+    assert check(found, texts) == 80
+
+
 def test_empty_table(spark):
     assert lines.count_repeated_lines(documents(spark).where("doc_id < 0")).count() == 0
