@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nogood.llm import bpe, cross_entropy, discriminant, language, lines, mixing, neighbours, passages, quality_rules, simhash
+from nogood.llm import (
+    bpe, cross_entropy, discriminant, importance, language, lines, main_text, mixing, neighbours, passages, quality_rules, simhash, vector_codes,
+)
+from nogood.llm.stored import stored
 from nogood.sources.tables import read_table
 
 
@@ -85,3 +88,23 @@ def score_by_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to the good and harmless ones than to the rest."""
     target = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return cross_entropy.score_documents(read_table(spark, folder, "documents"), target)
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the
+    benchmark texts."""
+    return importance.draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=25)
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code of every embedding, its error and that of its label, and a
+    digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = vector_codes.train_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))

@@ -73,8 +73,10 @@ def split_words(column: pa.Array, breaks: np.ndarray | None = None) -> Words:
     return words_of_bytes(data, offsets if breaks is None else breaks)
 
 
-def words_of_bytes(data: np.ndarray, offsets: np.ndarray) -> Words:
-    ink = ~_SPACE[data]
+def words_of_bytes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """Words of the pieces between ``offsets``; ``between`` says of every byte
+    value whether it parts words."""
+    ink = ~between[data]
     head, tail = ink.copy(), ink.copy()
     head[1:] &= ~ink[:-1]
     tail[:-1] &= ~ink[1:]
