@@ -58,11 +58,11 @@ dead AS (
 )
 
 
-def _rec(body: str) -> str:
+def recursive(body: str) -> str:
     return "WITH RECURSIVE " + ENUMERATION_CTES + body
 
 
-ENUMERATE_ONEPASS_SQL = _rec("SELECT problem_id, id FROM sol")
+ENUMERATE_ONEPASS_SQL = recursive("SELECT problem_id, id FROM sol")
 ENUMERATE_LOOKAHEAD_SQL = ENUMERATE_ONEPASS_SQL
 ENUMERATE_ORDERED_SQL = ENUMERATE_ONEPASS_SQL
 ENUMERATE_ENTRY_SQL = ENUMERATE_ONEPASS_SQL
@@ -76,50 +76,14 @@ SEED_SPACE_SQL = (
     "WITH " + CLEAN_RULES_CTES + " SELECT problem_id, CAST(unnest(range(0, (1 << least(6, n)))) AS BIGINT) AS id FROM msets"
 )
 
-SOLUTION_COUNTS_SQL = _rec(
-    """
-SELECT s.problem_id, CAST(count(x.id) AS BIGINT) AS n_solutions
-FROM msets s LEFT JOIN sol x ON x.problem_id = s.problem_id GROUP BY s.problem_id
-"""
-)
-
-UNSAT_RULE_SETS_SQL = _rec(
-    """
-, cnt AS (SELECT s.problem_id, s.n, count(x.id) AS c FROM msets s LEFT JOIN sol x ON x.problem_id = s.problem_id GROUP BY 1, 2)
-SELECT c.problem_id, CAST(c.n AS INTEGER) AS n_vars, (SELECT count(*) FROM clean r WHERE r.problem_id = c.problem_id) AS n_rules
-FROM cnt c WHERE c.c = 0
-"""
-)
-
-FEATURE_MARGINALS_SQL = _rec(
-    """
-, grid AS (SELECT problem_id, CAST(unnest(range(1, n + 1)) AS INTEGER) AS var FROM msets),
-  cnt AS (SELECT problem_id, count(*) AS c FROM sol GROUP BY 1),
-  pres AS (SELECT g.problem_id, g.var, count(x.id) AS p FROM grid g JOIN sol x ON x.problem_id = g.problem_id
-           WHERE (x.id >> (g.var - 1)) & 1 = 1 GROUP BY 1, 2)
-SELECT g.problem_id, g.var, coalesce(p.p, 0) AS n_present, coalesce(c.c, 0) AS n_solutions
-FROM grid g LEFT JOIN pres p ON p.problem_id = g.problem_id AND p.var = g.var LEFT JOIN cnt c ON c.problem_id = g.problem_id
-"""
-)
-
-BACKBONE_FEATURES_SQL = _rec(
-    """
-, agg AS (SELECT problem_id, bit_and(id) AS a, bit_or(id) AS o FROM sol GROUP BY 1),
-  grid AS (SELECT a.problem_id, a.a, a.o, CAST(unnest(range(1, s.n + 1)) AS INTEGER) AS var
-           FROM agg a JOIN msets s ON s.problem_id = a.problem_id)
-SELECT problem_id, var, (a >> (var - 1)) & 1 = 1 AS present FROM grid
-WHERE (a >> (var - 1)) & 1 = 1 OR (o >> (var - 1)) & 1 = 0
-"""
-)
-
-DECODE_PROFILES_SQL = _rec(
+DECODE_PROFILES_SQL = recursive(
     """
 , g AS (SELECT x.problem_id, x.id, CAST(unnest(range(1, s.n + 1)) AS INTEGER) AS var FROM sol x JOIN msets s ON s.problem_id = x.problem_id)
 SELECT problem_id, id, var, (id >> (var - 1)) & 1 = 1 AS present FROM g
 """
 )
 
-ENUMERATE_LEVELS_SQL = _rec(
+ENUMERATE_LEVELS_SQL = recursive(
     """
 SELECT t.problem_id, CAST(t.level AS INTEGER) AS level, t.id FROM tree t
 WHERE t.level >= least(6, t.n)
@@ -139,9 +103,9 @@ LEFT JOIN nodes x ON x.problem_id = g.problem_id AND x.level = g.level GROUP BY
 """
 )
 
-ENUMERATE_PARTIAL_SQL = _rec("SELECT problem_id, CAST(level AS INTEGER) AS level, id FROM tree WHERE level = least(9, n)")
+ENUMERATE_PARTIAL_SQL = recursive("SELECT problem_id, CAST(level AS INTEGER) AS level, id FROM tree WHERE level = least(9, n)")
 
-ENUMERATE_CAPPED_SQL = _rec(
+ENUMERATE_CAPPED_SQL = recursive(
     """
 , sizes AS (SELECT problem_id, n, level, count(*) AS c FROM tree WHERE level >= least(6, n) GROUP BY 1, 2, 3),
   grid AS (SELECT problem_id, n, CAST(unnest(range(least(6, n), n + 1)) AS INTEGER) AS level FROM msets),
@@ -156,7 +120,7 @@ FROM tree t JOIN pick p ON p.problem_id = t.problem_id AND p.level = t.level
 """
 )
 
-SNAPSHOT_ROUNDTRIP_SQL = _rec("SELECT problem_id, CAST(level AS INTEGER) AS level, id FROM tree WHERE level = 8 AND n >= 8")
+SNAPSHOT_ROUNDTRIP_SQL = recursive("SELECT problem_id, CAST(level AS INTEGER) AS level, id FROM tree WHERE level = 8 AND n >= 8")
 
 SNAPSHOT_CHECK_SQL = (
     "WITH "
@@ -180,7 +144,7 @@ RESUME_FROM_SNAPSHOT_SQL = (
     "AND (s.id & ((CAST(1 AS BIGINT) << c.level) - 1)) = c.id"
 )
 
-PROFILE_STATE_SQL = _rec(
+PROFILE_STATE_SQL = recursive(
     """
 , l6 AS (SELECT problem_id, id FROM tree WHERE level = 6 AND n >= 7),
   st AS (SELECT l.problem_id, l.id,
@@ -193,11 +157,11 @@ SELECT problem_id, id, CAST(CASE WHEN s = 0 THEN -1 ELSE s END AS INTEGER) AS st
 """
 )
 
-EXPAND_FRONTIER_SQL = _rec("SELECT problem_id, id FROM tree WHERE level = 7 AND n >= 7")
+EXPAND_FRONTIER_SQL = recursive("SELECT problem_id, id FROM tree WHERE level = 7 AND n >= 7")
 
-LOOKAHEAD_DEAD_SQL = _rec("SELECT d.problem_id, d.id FROM dead d JOIN msets s ON s.problem_id = d.problem_id WHERE d.level = 6 AND s.n >= 7")
+LOOKAHEAD_DEAD_SQL = recursive("SELECT d.problem_id, d.id FROM dead d JOIN msets s ON s.problem_id = d.problem_id WHERE d.level = 6 AND s.n >= 7")
 
-PREFIX_CASCADE_SQL = _rec(
+PREFIX_CASCADE_SQL = recursive(
     """
 SELECT t.problem_id, CAST(t.level AS INTEGER) AS level, t.id FROM tree t
 WHERE t.n >= 7 AND t.level >= 6
@@ -210,6 +174,13 @@ PREFIX_INHERIT_SQL = (
     "SELECT e.problem_id, e.id, p.state AS parent_state FROM e JOIN p ON p.problem_id = e.problem_id AND p.id = (e.id & 63)"
 )
 
+SOLUTION_COUNTS_SQL = recursive(
+    """
+SELECT s.problem_id, CAST(count(x.id) AS BIGINT) AS n_solutions
+FROM msets s LEFT JOIN sol x ON x.problem_id = s.problem_id GROUP BY s.problem_id
+"""
+)
+
 SOLUTION_REPORT_SQL = (
     "WITH c AS ("
     + SOLUTION_COUNTS_SQL
@@ -437,40 +408,6 @@ def resume_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # solution analytics
 
 
-@job
-def solution_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of allowed profiles of every set with n <= 62 (0 if none)."""
-    _, _, sets = mask_inputs(spark, folder)
-    return S.counts(sets, _solutions(spark, folder))
-
-
-@job
-def unsat_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets with n <= 62 and no allowed profile, with n and clean rule count."""
-    load, masks, sets = mask_inputs(spark, folder)
-    counts = S.counts(sets, _solutions(spark, folder)).where(F.col("n_solutions") == 0)
-    rules = load.clean.groupBy("problem_id").agg(F.count(F.lit(1)).alias("n_rules"))
-    return (
-        counts.join(sets, "problem_id")
-        .join(rules, "problem_id", "left")
-        .select("problem_id", F.col("n").cast("int").alias("n_vars"), F.coalesce("n_rules", F.lit(0).cast("bigint")).alias("n_rules"))
-    )
-
-
-@job
-def feature_marginals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per set and feature: solutions with the feature present, and all solutions."""
-    _, _, sets = mask_inputs(spark, folder)
-    return S.marginals(sets, _solutions(spark, folder))
-
-
-@job
-def backbone_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Features with the same value in every solution of a satisfiable set."""
-    _, _, sets = mask_inputs(spark, folder)
-    return S.backbone(sets, _solutions(spark, folder))
-
-
 @job
 def sample_solutions(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten solutions per set, uniformly at random without replacement."""

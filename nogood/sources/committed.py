@@ -23,9 +23,17 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
+def digest(*tables: DataFrame) -> str:
+    """A text that changes with any row of the tables."""
+    rows = lambda t: t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()
+    return "_".join(f"{n}_{total or 0}" for n, total in map(rows, tables))
+
+
 class CommittedTables:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, form: str = "parquet"):
+        """``form`` is the files' format. Tables in ``csv`` have no header and
+        need a schema to be read."""
+        self.spark, self.folder, self.form = spark, folder, form
         self._attempts = self._committed()
 
     def _committed(self) -> Dict[str, str]:
@@ -43,13 +51,13 @@ class CommittedTables:
 
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.format(self.form).load(self.path(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the current table of this name and read it back.
         Earlier attempts stay where they are."""
         attempt = new_attempt()
-        df.write.parquet(f"{self.folder}/tables/{name}/attempt={attempt}")
+        df.write.format(self.form).save(f"{self.folder}/tables/{name}/attempt={attempt}")
         row = self.spark.createDataFrame([(name, attempt)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.folder}/committed")
         self._attempts[name] = attempt
@@ -58,3 +66,13 @@ class CommittedTables:
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table of this name, built and written if there is none yet."""
         return self.read(name) if name in self._attempts else self.write(name, build())
+
+
+def bound_tables(spark: SparkSession, folder: str, source: str) -> CommittedTables:
+    """The tables of a run's folder. A folder whose tables were made from
+    another ``source`` (a digest) is refused."""
+    tables = CommittedTables(spark, folder)
+    seen = tables.once("source", lambda: spark.createDataFrame([(source,)], "digest string")).first()[0]
+    if seen != source:
+        raise ValueError(f"{folder} holds a search of other rules; choose a new folder")
+    return tables

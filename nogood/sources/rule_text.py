@@ -27,14 +27,15 @@ def read_rule_files(spark: SparkSession, paths) -> DataFrame:
     """Raw text files as ``(path, line_no, value)`` rows, one per line.
 
     ``path`` is the plain file path, without a scheme such as ``file:``, as rule
-    sets name their files. Line numbers come from the position in the file, so each file is read
-    whole by one task (``wholetext``) and split on the executors.
+    sets name their files. Line feeds and carriage returns end a line. Line
+    numbers come from the position in the file, so each file is read whole by one
+    task (``wholetext``) and split on the executors.
     """
     # The metadata column holds a URI, in which a plus sign is no blank.
     plain = F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^[a-z0-9]+:(//[^/]*)?", ""), r"\+", "%2B")
     files = spark.read.text(paths, wholetext=True).select(F.url_decode(plain).alias("path"), F.col("value"))
     return files.select(
-        "path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "value")
+        "path", F.posexplode(F.split(F.col("value"), "\r\n|[\r\n]")).alias("pos", "value")
     ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nogood.sources.committed import digest
 from nogood.sources.rule_text import read_rule_files
 
 
@@ -22,6 +23,10 @@ class RuleSources:
     rule_lines: DataFrame
     rule_literals: DataFrame
 
+    def digest(self) -> str:
+        """A text that changes with any row of the three tables."""
+        return digest(self.rule_sets, self.rule_lines, self.rule_literals)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RuleSources":
         return cls(
@@ -31,8 +36,11 @@ class RuleSources:
         )
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths, semantics: str = "cnf") -> "RuleSources":
-        """Rule text files as they are, one rule set each, numbered by path from 1."""
+    def from_files(cls, spark: SparkSession, paths, semantics: str = "forbid") -> "RuleSources":
+        """Rule text files as they are, one rule set each, numbered by path from 1.
+
+        Each rule is a forbidden combination, or with ``semantics="cnf"`` a list
+        of literals of which one must hold."""
         lines = read_rule_files(spark, paths)
         number = F.row_number().over(Window.orderBy("path")).cast("bigint")
         sets = lines.select("path").distinct().select(

@@ -90,7 +90,7 @@ def test_rule_files_through_the_front_door(spark, rule_files, strategy, order):
     assert counts[first] is None and part.solutions.where(f"problem_id = {first}").count() == 0
     assert part.run.frontier().where(f"problem_id = {first}").count() > 0
     whole = enumerate_profiles(spark, None, **options)
-    assert codes(whole.solutions) == {first: brute_force(9, [[-1, 2], [-3], [9, -4]])}
+    assert codes(whole.solutions) == {first: brute_force(9, [[1, -2], [3], [-9, 4]])}
     assert {r.problem_id: r.n_solutions for r in whole.report.collect()} == {first: 144, 3 - first: 0}
 
 
