@@ -15,10 +15,12 @@ and split in the way that the file states, so ids equal those of the
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
 from functools import lru_cache
+from threading import Timer
 from typing import Iterator
 
 import ahocorasick
@@ -34,6 +36,8 @@ from nogood.llm import words as W
 # Chunks of text, words and pairs of tokens that a worker remembers, in about
 # 350 MB; a table is emptied when it is full.
 CHUNKS, WORDS, PAIRS = 600_000, 300_000, 600_000
+# A worker without work for so long gives this memory back.
+IDLE_SECONDS = 4
 _END = "\n"  # stands for the word end; no byte symbol is a newline
 _NEVER = 1 << 60
 
@@ -181,6 +185,20 @@ def load_encoder(path: str) -> Encoder:
         return Encoder(f.read())
 
 
+def _forget() -> None:
+    load_encoder.cache_clear()
+    gc.collect()
+
+
+_timers: list[Timer] = []  # the one that runs while this worker encodes nothing
+
+
+def _forget_later() -> None:
+    _timers.append(Timer(IDLE_SECONDS, _forget))
+    _timers[-1].daemon = True
+    _timers[-1].start()
+
+
 def model_file(name: str) -> str:
     """A model file sent to the executors with ``SparkContext.addFile``."""
     return SparkFiles.get(name)
@@ -255,7 +273,15 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tu
     """For each run of rows its ids and, per row, the number of tokens, the
     ids as text and the decoded text. A chunk's ids are looked up while it is
     remembered."""
-    encoder = load_encoder(path)
+    while _timers:
+        _timers.pop().cancel()
+    try:
+        yield from _encoded_batches(batches, load_encoder(path))
+    finally:
+        _forget_later()
+
+
+def _encoded_batches(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[pa.Array, list[tuple[int, str, str]]]]:
     known = encoder.chunks
     for batch in batches:
         for part in W.slices(batch, batch.schema.names[1]):

@@ -8,17 +8,22 @@ filter) and if enough words follow the shared one in both (positional filter).
 A 64-bit sum of the words' hash bits without carry rules out most of the other
 pairs. What is left is verified on the full sets.
 
-Lines with equal sets are one *class* from the start. Of the many slight variants
-that popular lines have, most are settled before the join: classes that agree
-in three min-hashes form a group, and those that match the earliest class of
-their group go. So the join never meets all pairs of variants. Lines that match
+Each line's set of words is written once. Lines with equal sets are one *class*
+from the start. Two short lines can only match if one is the other without a
+word; such pairs are found by the keys of the sets that are one word smaller, so
+their number grows with the lines alone. Of the many slight variants that
+popular lines have, most are settled before the join: classes that agree in
+three min-hashes form a group, and those that match the earliest class of their
+group go. So the join never meets all pairs of variants. Lines that match
 nothing in the join are then joined with the settled ones, as the only earlier
-line they match may be one of those. How rare a word is comes from a table of ``RARITY_SLOTS`` hashed counts over all lines; any order gives
-the same matches, a good one gives fewer candidates.
+line they match may be one of those. How rare a word is comes from a table of
+``RARITY_SLOTS`` hashed counts over all lines; any order gives the same matches,
+a good one gives fewer candidates.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from typing import Iterator
 
@@ -101,10 +106,21 @@ def _least_three(code: np.ndarray, first: np.ndarray, grouping: int) -> np.ndarr
     return total.view(np.int64)
 
 
-def line_classes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """One row per line that has a word: ``id``, ``line`` (from 0), ``key`` of
-    its set, and the set's ``size``, ``sketch`` and first words."""
-    sent = docs.sparkSession.sparkContext.broadcast(rarity)
+def short_size(similarity: float) -> int:
+    """The largest size up to which two different sets only match if one is the
+    other without one word."""
+    needed = lambda total: math.ceil(total * similarity / (1 + similarity) - 1e-9)
+    size = 1
+    while size < 64 and size < needed(2 * size + 2) and size - 1 < needed(2 * size):
+        size += 1
+    return size
+
+
+def line_sets(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """One row per line that has a word: ``id``, ``line`` (from 0), the set's
+    ``words`` from rare to common, its ``key``, ``size`` and ``sketch``, numbers
+    made of its min-hashes, and for a short line the keys ``less`` one word."""
+    sent, short = docs.sparkSession.sparkContext.broadcast(rarity), short_size(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,20 +128,19 @@ def line_classes(docs: DataFrame, rarity: np.ndarray, similarity: float) -> Data
                 for text, number, key, code, first in _sets(part.column(1), sent.value):
                     size = np.diff(first)
                     groups = [_least_three(code, first[:-1], g) for g in range(GROUPINGS)]
-                    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (W.mix(code) >> np.uint64(58)), first[:-1])
-                    head = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-                    ends = np.concatenate([[0], np.cumsum(head)])
-                    at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first[:-1], head)
-                    words = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((W.mix(code[at]) >> np.uint64(33)).astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(text)), *map(pa.array, (number.astype(np.int32), key, size.astype(np.int32), sketch.view(np.int64), *groups)), words],
-                        names,
-                    )
+                    mixed = W.mix(code)
+                    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), first[:-1])
+                    few = np.repeat(size <= short, size)
+                    less = np.repeat(key.view(np.uint64), size)[few] - mixed[few]
+                    ends = np.concatenate([[0], np.cumsum(np.where(size <= short, size, 0))])
+                    lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(v.view(np.int64))) for e, v in ((first, code), (ends, less))]
+                    numbers = (number.astype(np.int32), key, size.astype(np.int32), sketch.view(np.int64), *groups)
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *map(pa.array, numbers), *lists], names)
 
     grouped = [f"group{g}" for g in range(GROUPINGS)]
-    names = ["id", "line", "key", "size", "sketch", *grouped, "words"]
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, sketch bigint, {' bigint, '.join(grouped)} bigint, words array<int>"
-    return docs.mapInArrow(run, schema)
+    names = ["id", "line", "key", "size", "sketch", *grouped, "words", "less"]
+    kinds = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, sketch bigint, {' bigint, '.join(grouped)} bigint"
+    return docs.mapInArrow(run, f"{kinds}, words array<bigint>, less array<bigint>")
 
 
 def _close(a_size, b_size, a_sketch, b_sketch, similarity: float):
@@ -138,22 +153,49 @@ def _close(a_size, b_size, a_sketch, b_sketch, similarity: float):
     )
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
+def _classes(lines: DataFrame) -> DataFrame:
+    """The earliest line of every set, with its ``place`` in the corpus."""
+    lines = lines.withColumn("place", F.struct("id", "line"))
+    again = lines.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("earliest")).where("n > 1")
+    again = stored(again.select("key", "earliest"), "repeated-sets")
+    return lines.join(_small(again), "key", "left").where(F.col("earliest").isNull() | (F.col("place") == F.col("earliest")))
+
+
+def _short_later(classes: DataFrame, short: int, similarity: float) -> DataFrame:
+    """``key`` of the later class of every matching pair of short ones."""
+    few = classes.where(F.col("size") <= short)
+    one = few.select("key", F.col("place").alias("key_place"), "size", F.explode("less").alias("other"))
+    # A set matches what it holds but for one word if that is enough of it.
+    one = one.where(F.col("size") - 1 >= _needed(2 * F.col("size") - 1, similarity))
+    other = few.select(F.col("key").alias("other"), F.col("place").alias("other_place"))
+    return one.join(other, "other").select(F.when(F.col("key_place") < F.col("other_place"), F.col("other")).otherwise(F.col("key")).alias("key")).distinct()
+
+
 def _group_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     """Each class ``b`` with the earliest class ``a`` of a group of its own."""
     pairs = []
     for g in range(GROUPINGS):
         group = f"group{g}"
-        first = classes.groupBy(group).agg(F.min(F.struct("earliest", "key", "size", "sketch")).alias("first"))
+        rows = classes.select(group, "place", "key", "size", "sketch")
+        shared = stored(rows.groupBy(group).count().where("count > 1").select(group), "shared-groups")
+        rows = rows.join(_small(shared), group, "left_semi")
+        first = rows.groupBy(group).agg(F.min(F.struct("place", "key", "size", "sketch")).alias("first"))
         close = _close(F.col("first.size"), F.col("size"), F.col("first.sketch"), F.col("sketch"), similarity)
-        pairs.append(classes.join(first, group).where((F.col("first.key") != F.col("key")) & close).select(F.col("first.key").alias("a"), F.col("key").alias("b")))
+        pairs.append(rows.join(_small(first), group).where((F.col("first.key") != F.col("key")) & close).select(F.col("first.key").alias("a"), F.col("key").alias("b")))
     return reduce(DataFrame.union, pairs).distinct()
 
 
-def _heads(classes: DataFrame) -> DataFrame:
+def _heads(classes: DataFrame, similarity: float) -> DataFrame:
     """One row for each of the first words of every class."""
     # A word and its place and set size travel in one number.
-    packed = F.shiftleft(F.col("word").cast("bigint"), 32).bitwiseOR(F.least(F.col("size"), F.lit(_LIMIT)) * (_LIMIT + 1) + F.least(F.col("place"), F.lit(_LIMIT)))
-    return classes.select("key", "sketch", "size", F.posexplode("words").alias("place", "word")).select(packed.alias("packed"), "key", "sketch")
+    size = F.col("size")
+    head = F.slice("words", 1, (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
+    packed = F.shiftleft(F.hash("word").cast("bigint"), 32).bitwiseOR(F.least(size, F.lit(_LIMIT)) * (_LIMIT + 1) + F.least(F.col("at"), F.lit(_LIMIT)))
+    return classes.select("key", "sketch", "size", F.posexplode(head).alias("at", "word")).select(packed.alias("packed"), "key", "sketch")
 
 
 def _heads_with_words_of(heads: DataFrame, others: DataFrame) -> DataFrame:
@@ -168,9 +210,9 @@ def _heads_with_words_of(heads: DataFrame, others: DataFrame) -> DataFrame:
     return heads.mapInArrow(run, heads.schema)
 
 
-def _join_pairs(one: DataFrame, other: DataFrame, wanted: Column, similarity: float) -> DataFrame:
+def _join_pairs(one: DataFrame, other: DataFrame, wanted: Column, similarity: float, short: int) -> DataFrame:
     """All ``wanted`` pairs ``a``, ``b`` of classes that pass the filters, from
-    the classes' first words."""
+    the classes' first words; none of two short ones."""
     a, b, limit = one.alias("a"), other.alias("b"), _LIMIT
     size = lambda t: F.shiftright(F.col(f"{t}.packed"), 16).bitwiseAND(F.lit(limit))
     rest = lambda t: size(t) - F.col(f"{t}.packed").bitwiseAND(F.lit(limit))
@@ -179,45 +221,24 @@ def _join_pairs(one: DataFrame, other: DataFrame, wanted: Column, similarity: fl
         size("a"), size("b"), F.col("a.sketch"), F.col("b.sketch"), similarity
     )
     same_word = F.shiftright("a.packed", 32) == F.shiftright("b.packed", 32)
-    return a.join(b, same_word & wanted & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    some_long = F.greatest(size("a"), size("b")) > short
+    return a.join(b, same_word & wanted & some_long & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
-def _matches(docs: DataFrame, rarity: np.ndarray, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
+def _later(classes: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``key`` of the later class of every pair whose full sets match."""
     pairs = stored(pairs, "line-pairs")
-    sets = stored(_full_sets(docs, rarity, pairs.select(F.explode(F.array("a", "b")).alias("key"))), "line-sets")
-    one = lambda t: sets.select(F.col("key").alias(t), F.col("words").alias(f"{t}_words"))
+    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired-keys")
+    sets = stored(classes.select("key", "place", "words").join(_small(keys), "key", "left_semi"), "line-sets")
+    one = lambda t: sets.select(F.col("key").alias(t), F.col("place").alias(f"{t}_place"), F.col("words").alias(f"{t}_words"))
     total = F.size("a_words") + F.size("b_words")
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    return pairs.join(one("a"), "a").join(one("b"), "b").where(shared >= _needed(total, similarity)).select("a", "b")
-
-
-def _full_sets(docs: DataFrame, rarity: np.ndarray, keys: DataFrame) -> DataFrame:
-    """``key`` and all ``words`` of the classes in ``keys``, and of few others."""
-    sent = docs.sparkSession.sparkContext.broadcast((rarity, BitTable.of(keys, FILTER_BITS)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, table = sent.value
-        for batch in batches:
-            seen: set[int] = set()
-            for part in W.slices(batch, "text"):
-                for _, _, key, code, first in _sets(part.column(1), rarity):
-                    new = [i for i in np.flatnonzero(table.holds(key)).tolist() if not (key[i] in seen or seen.add(key[i]))]
-                    sets = pa.array([code[first[i] : first[i + 1]].view(np.int64) for i in new], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array(key[new], pa.int64()), sets], ["key", "words"])
-
-    return docs.mapInArrow(run, "key bigint, words array<bigint>").dropDuplicates(["key"])
+    found = pairs.join(one("a"), "a").join(one("b"), "b").where(shared >= _needed(total, similarity))
+    return found.select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
 
 
 def _without(classes: DataFrame, keys: DataFrame) -> DataFrame:
-    return classes.join(F.broadcast(keys) if fits_broadcast(keys) else keys, "key", "left_anti")
-
-
-def _later(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``key`` of the later class of every pair."""
-    when = lambda t: classes.select(F.col("key").alias(t), F.struct("earliest", "key").alias(f"{t}_place"))
-    ordered = pairs.join(when("a"), "a").join(when("b"), "b")
-    return ordered.select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    return classes.join(_small(keys), "key", "left_anti")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -231,25 +252,25 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rarity = word_rarity(docs, "text")
-    lines = stored(line_classes(docs, rarity, similarity), "lines")
-    same = [F.first(c).alias(c) for c in lines.columns if c not in ("id", "line", "key")]
-    classes = stored(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("earliest"), *same), "line-classes")
-
-    variants = stored(_matches(docs, rarity, _group_pairs(classes, similarity), similarity).select(F.col("b").alias("key")).distinct(), "variants")
+    lines = stored(line_sets(docs, rarity, similarity), "lines")
+    classes, short = _classes(lines), short_size(similarity)
+    smaller = stored(_short_later(classes, short, similarity), "short-lines")
+    long = classes.where(F.col("size") > short)
+    variants = stored(_later(classes, _group_pairs(long, similarity), similarity), "variants")
     others = _without(classes, variants)
-    heads = _heads(others)
-    pairs = _join_pairs(heads, heads, F.col("a.key") < F.col("b.key"), similarity)
-    later = stored(_later(_matches(docs, rarity, pairs, similarity), classes), "later-classes")
-
-    settled = stored(_heads(classes.join(variants, "key", "left_semi")), "settled-words")
-    left = _heads_with_words_of(_heads(_without(others, later)), settled)
-    pairs = _join_pairs(settled, left, F.lit(True), similarity)
-    last = _later(_matches(docs, rarity, pairs, similarity), classes)
-    gone = stored(variants.union(later).union(last).distinct().withColumn("gone", F.lit(True)), "repeated-classes")
-
-    first = classes.select("key", "earliest").join(gone, "key", "left")
-    repeated = F.coalesce("gone", F.struct("id", "line") != F.col("earliest"))
-    return lines.select("id", "line", "key").join(first, "key").select(F.col("id").alias(id_column), "line", repeated.alias("repeated"))
+    heads = _heads(others, similarity)
+    pairs = _join_pairs(heads, heads, F.col("a.key") < F.col("b.key"), similarity, short)
+    later = stored(_later(classes, pairs, similarity).union(smaller).distinct(), "later-lines")
+
+    settled = stored(_heads(classes.join(_small(variants), "key", "left_semi"), similarity), "settled-words")
+    left = _heads_with_words_of(_heads(_without(others, later), similarity), settled)
+    last = _later(classes, _join_pairs(settled, left, F.lit(True), similarity, short), similarity)
+    gone = stored(variants.union(later).union(last).distinct().withColumn("gone", F.lit(True)), "repeated-lines")
+
+    again = classes.where(F.col("earliest").isNotNull()).select("key", "earliest").distinct()
+    marked = lines.select("id", "line", "key").join(_small(gone), "key", "left").join(_small(again), "key", "left")
+    repeated = F.coalesce("gone", F.struct("id", "line") != F.col("earliest"), F.lit(False))
+    return marked.select(F.col("id").alias(id_column), "line", repeated.alias("repeated"))
 
 
 def count_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -63,3 +63,14 @@ def test_chains_of_variants(spark):
 
 def test_empty_table(spark):
     assert lines.count_repeated_lines(documents(spark).where("doc_id < 0")).count() == 0
+
+
+def test_short_lines_of_few_words(spark):
+    """Many short lines of the same few words, each a set of its own."""
+    rnd = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(14)]
+    texts = [(i, "\n".join(" ".join(rnd.sample(vocabulary, rnd.randint(1, 10))) for _ in range(5))) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = {r.doc_id: set(r.repeated_lines) for r in lines.count_repeated_lines(docs).collect()}
+    assert check(found, texts) > 50
+    assert lines.short_size(0.8) == 8
