@@ -5,8 +5,9 @@ threshold. The pairs come from an exact set-similarity join. Each line's words
 are sorted from rare to common; two lines can only match if they share a word
 among their first few (prefix filter), if their sizes are close (length
 filter) and if enough words follow the shared one in both (positional filter).
-A 64-bit sum of the words' hash bits without carry rules out most of the other
-pairs. What is left is verified on the full sets.
+A sum of the words' hash bits without carry (64 bits, 128 for lines of many
+words) rules out most of the other pairs. What is left is verified on the full
+sets.
 
 Each line's set of words is written once. Lines with equal sets are one *class*
 from the start. Two short lines can only match if one is the other without a
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,16 @@ from pyspark.sql import functions as F
 from nogood.llm import words as W
 from nogood.llm.bit_table import BitTable
 from nogood.llm.count_table import gather_counts
+from nogood.llm.rows import row_id, small, unused_name
 from nogood.llm.stored import stored
-from nogood.operators.joins import fits_broadcast
 
-RARITY_SLOTS = 1 << 19
+RARITY_SLOTS = 1 << 22
 FILTER_BITS = 1 << 26
 GROUPINGS = 2  # ways to group classes by three min-hashes
 _HASH_BITS = 39  # of a word's code; above them 5 bits of its rarity
 _LINES = 1 << 19  # lines worked on at a time
 _LIMIT = 0xFFFF  # larger sizes and places are stored as this
+_MANY = 64  # larger sets have sketches of twice the length
 
 
 def _line_breaks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +77,7 @@ def word_rarity(docs: DataFrame, text_column: str) -> np.ndarray:
                 np.add.at(table, (h % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
 
     seen = gather_counts(docs.select(text_column), RARITY_SLOTS, count)
-    return np.minimum(np.log2(seen + 1), 31).astype(np.uint64)
+    return np.minimum(np.log2(seen + 1), 31).astype(np.uint8)
 
 
 def _sets(column: pa.Array, rarity: np.ndarray):
@@ -84,7 +86,7 @@ def _sets(column: pa.Array, rarity: np.ndarray):
     for text, number, h, line in _line_words(column):
         if not len(h):
             continue
-        code = rarity[(h % np.uint64(RARITY_SLOTS)).astype(np.int64)] << np.uint64(_HASH_BITS) | h >> np.uint64(64 - _HASH_BITS)
+        code = rarity[(h % np.uint64(RARITY_SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(_HASH_BITS) | h >> np.uint64(64 - _HASH_BITS)
         code = np.unique(line.astype(np.uint64) << np.uint64(_HASH_BITS + 5) | code)
         line = (code >> np.uint64(_HASH_BITS + 5)).astype(np.int64)
         code &= np.uint64((1 << (_HASH_BITS + 5)) - 1)
@@ -116,11 +118,11 @@ def short_size(similarity: float) -> int:
     return size
 
 
-def line_sets(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def line_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """One row per line that has a word: ``id``, ``line`` (from 0), the set's
-    ``words`` from rare to common, its ``key``, ``size`` and ``sketch``, numbers
-    made of its min-hashes, and for a short line the keys ``less`` one word."""
-    sent, short = docs.sparkSession.sparkContext.broadcast(rarity), short_size(similarity)
+    ``words`` from rare to common, its ``key``, ``size`` and sketch (``bits``,
+    and ``upper`` if it has many words) and numbers made of its min-hashes."""
+    sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,48 +131,63 @@ def line_sets(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
                     size = np.diff(first)
                     groups = [_least_three(code, first[:-1], g) for g in range(GROUPINGS)]
                     mixed = W.mix(code)
-                    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), first[:-1])
-                    few = np.repeat(size <= short, size)
-                    less = np.repeat(key.view(np.uint64), size)[few] - mixed[few]
-                    ends = np.concatenate([[0], np.cumsum(np.where(size <= short, size, 0))])
-                    lists = [pa.ListArray.from_arrays(pa.array(e.astype(np.int32)), pa.array(v.view(np.int64))) for e, v in ((first, code), (ends, less))]
-                    numbers = (number.astype(np.int32), key, size.astype(np.int32), sketch.view(np.int64), *groups)
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *map(pa.array, numbers), *lists], names)
+                    bit = np.uint64(1) << (mixed >> np.uint64(58))
+                    high = (mixed & np.uint64(1)).astype(bool) & np.repeat(size > _MANY, size)
+                    bits, upper = (np.bitwise_xor.reduceat(x, first[:-1]) for x in (bit, np.where(high, bit, np.uint64(0))))
+                    words = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(code.view(np.int64)))
+                    numbers = (number.astype(np.int32), key, size.astype(np.int32), bits.view(np.int64), upper.view(np.int64), *groups)
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *map(pa.array, numbers), words], names)
 
     grouped = [f"group{g}" for g in range(GROUPINGS)]
-    names = ["id", "line", "key", "size", "sketch", *grouped, "words", "less"]
-    kinds = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, sketch bigint, {' bigint, '.join(grouped)} bigint"
-    return docs.mapInArrow(run, f"{kinds}, words array<bigint>, less array<bigint>")
-
-
-def _close(a_size, b_size, a_sketch, b_sketch, similarity: float):
-    """Length filter, and the sketches' bound on how many words differ."""
-    total = a_size + b_size
+    names = ["id", "line", "key", "size", "bits", "upper", *grouped, "words"]
+    kinds = f"id {docs.schema['id'].dataType.simpleString()}, line int, key bigint, size int, bits bigint, upper bigint, {' bigint, '.join(grouped)} bigint"
+    return docs.mapInArrow(run, f"{kinds}, words array<bigint>")
+
+
+def _close(a: Callable[[str], Column], b: Callable[[str], Column], similarity: float) -> Column:
+    """Length filter, and the sketches' bound on how many words differ. ``a``
+    and ``b`` give the ``size``, ``bits`` and ``upper`` of the two sets."""
+    total = a("size") + b("size")
+    bits, upper = (a(x).bitwiseXOR(b(x)) for x in ("bits", "upper"))
+    # ``bits`` covers all words; without ``upper`` it is the lower half.
+    many = (a("size") > _MANY) & (b("size") > _MANY)
+    apart = F.when(many, F.bit_count(bits.bitwiseXOR(upper)) + F.bit_count(upper)).otherwise(F.bit_count(bits))
     return (
-        (a_size >= similarity * b_size - 1e-9)
-        & (b_size >= similarity * a_size - 1e-9)
-        & (F.bit_count(a_sketch.bitwiseXOR(b_sketch)) <= total - 2 * _needed(total, similarity))
+        (a("size") >= similarity * b("size") - 1e-9)
+        & (b("size") >= similarity * a("size") - 1e-9)
+        & (apart <= total - 2 * _needed(total, similarity))
     )
 
 
-def _small(keys: DataFrame) -> DataFrame:
-    return F.broadcast(keys) if fits_broadcast(keys) else keys
-
-
 def _classes(lines: DataFrame) -> DataFrame:
     """The earliest line of every set, with its ``place`` in the corpus."""
     lines = lines.withColumn("place", F.struct("id", "line"))
     again = lines.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("earliest")).where("n > 1")
     again = stored(again.select("key", "earliest"), "repeated-sets")
-    return lines.join(_small(again), "key", "left").where(F.col("earliest").isNull() | (F.col("place") == F.col("earliest")))
+    return lines.join(small(again), "key", "left").where(F.col("earliest").isNull() | (F.col("place") == F.col("earliest")))
+
+
+def _one_word_less(classes: DataFrame) -> DataFrame:
+    """``key``, ``key_place`` and ``size`` of every class, with the key of each
+    set ``other`` that lacks one of its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, place, size, words = batch.columns
+            row = np.repeat(np.arange(len(batch)), size.to_numpy())
+            other = key.to_numpy().view(np.uint64)[row] - W.mix(words.flatten().to_numpy().view(np.uint64))
+            kept = (c.take(pa.array(row)) for c in (key, place, size))
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(other.view(np.int64))], ["key", "key_place", "size", "other"])
+
+    place = classes.schema["place"].dataType.simpleString()
+    return classes.select("key", "place", "size", "words").mapInArrow(run, f"key bigint, key_place {place}, size int, other bigint")
 
 
 def _short_later(classes: DataFrame, short: int, similarity: float) -> DataFrame:
     """``key`` of the later class of every matching pair of short ones."""
     few = classes.where(F.col("size") <= short)
-    one = few.select("key", F.col("place").alias("key_place"), "size", F.explode("less").alias("other"))
     # A set matches what it holds but for one word if that is enough of it.
-    one = one.where(F.col("size") - 1 >= _needed(2 * F.col("size") - 1, similarity))
+    one = _one_word_less(few.where(F.col("size") - 1 >= _needed(2 * F.col("size") - 1, similarity)))
     other = few.select(F.col("key").alias("other"), F.col("place").alias("other_place"))
     return one.join(other, "other").select(F.when(F.col("key_place") < F.col("other_place"), F.col("other")).otherwise(F.col("key")).alias("key")).distinct()
 
@@ -180,12 +197,12 @@ def _group_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     pairs = []
     for g in range(GROUPINGS):
         group = f"group{g}"
-        rows = classes.select(group, "place", "key", "size", "sketch")
+        rows = classes.select(group, "place", "key", "size", "bits", "upper")
         shared = stored(rows.groupBy(group).count().where("count > 1").select(group), "shared-groups")
-        rows = rows.join(_small(shared), group, "left_semi")
-        first = rows.groupBy(group).agg(F.min(F.struct("place", "key", "size", "sketch")).alias("first"))
-        close = _close(F.col("first.size"), F.col("size"), F.col("first.sketch"), F.col("sketch"), similarity)
-        pairs.append(rows.join(_small(first), group).where((F.col("first.key") != F.col("key")) & close).select(F.col("first.key").alias("a"), F.col("key").alias("b")))
+        rows = rows.join(small(shared), group, "left_semi")
+        first = rows.groupBy(group).agg(F.min(F.struct("place", "key", "size", "bits", "upper")).alias("first"))
+        close = _close(lambda x: F.col(f"first.{x}"), F.col, similarity)
+        pairs.append(rows.join(small(first), group).where((F.col("first.key") != F.col("key")) & close).select(F.col("first.key").alias("a"), F.col("key").alias("b")))
     return reduce(DataFrame.union, pairs).distinct()
 
 
@@ -195,7 +212,7 @@ def _heads(classes: DataFrame, similarity: float) -> DataFrame:
     size = F.col("size")
     head = F.slice("words", 1, (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
     packed = F.shiftleft(F.hash("word").cast("bigint"), 32).bitwiseOR(F.least(size, F.lit(_LIMIT)) * (_LIMIT + 1) + F.least(F.col("at"), F.lit(_LIMIT)))
-    return classes.select("key", "sketch", "size", F.posexplode(head).alias("at", "word")).select(packed.alias("packed"), "key", "sketch")
+    return classes.select("key", "bits", "upper", "size", F.posexplode(head).alias("at", "word")).select(packed.alias("packed"), "key", "bits", "upper")
 
 
 def _heads_with_words_of(heads: DataFrame, others: DataFrame) -> DataFrame:
@@ -217,9 +234,8 @@ def _join_pairs(one: DataFrame, other: DataFrame, wanted: Column, similarity: fl
     size = lambda t: F.shiftright(F.col(f"{t}.packed"), 16).bitwiseAND(F.lit(limit))
     rest = lambda t: size(t) - F.col(f"{t}.packed").bitwiseAND(F.lit(limit))
     long = (size("a") == limit) | (size("b") == limit)  # left to the last check
-    near = (F.least(rest("a"), rest("b")) >= _needed(size("a") + size("b"), similarity)) & _close(
-        size("a"), size("b"), F.col("a.sketch"), F.col("b.sketch"), similarity
-    )
+    of = lambda t: lambda x: size(t) if x == "size" else F.col(f"{t}.{x}")
+    near = (F.least(rest("a"), rest("b")) >= _needed(size("a") + size("b"), similarity)) & _close(of("a"), of("b"), similarity)
     same_word = F.shiftright("a.packed", 32) == F.shiftright("b.packed", 32)
     some_long = F.greatest(size("a"), size("b")) > short
     return a.join(b, same_word & wanted & some_long & (long | near)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
@@ -229,7 +245,7 @@ def _later(classes: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     """``key`` of the later class of every pair whose full sets match."""
     pairs = stored(pairs, "line-pairs")
     keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired-keys")
-    sets = stored(classes.select("key", "place", "words").join(_small(keys), "key", "left_semi"), "line-sets")
+    sets = stored(classes.select("key", "place", "words").join(small(keys), "key", "left_semi"), "line-sets")
     one = lambda t: sets.select(F.col("key").alias(t), F.col("place").alias(f"{t}_place"), F.col("words").alias(f"{t}_words"))
     total = F.size("a_words") + F.size("b_words")
     shared = F.size(F.array_intersect("a_words", "b_words"))
@@ -238,7 +254,7 @@ def _later(classes: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
 
 
 def _without(classes: DataFrame, keys: DataFrame) -> DataFrame:
-    return classes.join(_small(keys), "key", "left_anti")
+    return classes.join(small(keys), "key", "left_anti")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -252,7 +268,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rarity = word_rarity(docs, "text")
-    lines = stored(line_sets(docs, rarity, similarity), "lines")
+    lines = stored(line_sets(docs, rarity), "lines")
     classes, short = _classes(lines), short_size(similarity)
     smaller = stored(_short_later(classes, short, similarity), "short-lines")
     long = classes.where(F.col("size") > short)
@@ -262,13 +278,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     pairs = _join_pairs(heads, heads, F.col("a.key") < F.col("b.key"), similarity, short)
     later = stored(_later(classes, pairs, similarity).union(smaller).distinct(), "later-lines")
 
-    settled = stored(_heads(classes.join(_small(variants), "key", "left_semi"), similarity), "settled-words")
+    settled = stored(_heads(classes.join(small(variants), "key", "left_semi"), similarity), "settled-words")
     left = _heads_with_words_of(_heads(_without(others, later), similarity), settled)
     last = _later(classes, _join_pairs(settled, left, F.lit(True), similarity, short), similarity)
     gone = stored(variants.union(later).union(last).distinct().withColumn("gone", F.lit(True)), "repeated-lines")
 
     again = classes.where(F.col("earliest").isNotNull()).select("key", "earliest").distinct()
-    marked = lines.select("id", "line", "key").join(_small(gone), "key", "left").join(_small(again), "key", "left")
+    marked = lines.select("id", "line", "key").join(small(gone), "key", "left").join(small(again), "key", "left")
     repeated = F.coalesce("gone", F.struct("id", "line") != F.col("earliest"), F.lit(False))
     return marked.select(F.col("id").alias(id_column), "line", repeated.alias("repeated"))
 
@@ -290,11 +306,19 @@ def count_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: st
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the lines that match an earlier one. Documents of which
-    nothing but white space is left go; those that had no word before stay."""
-    gone = repeated_lines(docs, similarity, id_column, text_column).where("repeated").groupBy(id_column).agg(F.collect_set("line").alias("_gone"))
-    gone = gone.withColumnRenamed(id_column, "_gone_id")
-    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(kept)
-    rows = docs.join(gone, docs[id_column].eqNullSafe(gone["_gone_id"]), "left").withColumn(text_column, text)
-    return rows.where(F.col("_gone").isNull() | F.col(text_column).rlike(W.WORD)).select(docs.columns)
+    """``docs`` without the lines that match an earlier one.
+
+    Documents of which nothing but white space is left go; null texts and those
+    that had no word before stay. Rows are told apart even if they share an id
+    or have none (those come last); only rows alike in every column count as one
+    document, and all stay. An empty table gives an empty result.
+    """
+    row, gone = unused_name(docs, "row"), unused_name(docs, "gone")
+    docs_by_row = docs.withColumn(row, row_id(docs, id_column))
+    found = repeated_lines(docs_by_row, similarity, row, text_column).where("repeated").groupBy(row).agg(F.collect_set("line").alias(gone))
+    # The one-element array splits each text once, not once a line.
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    rest = F.transform(F.array(F.split(text_column, "\n")), lambda lines: F.array_join(F.transform(left(lines), lambda i: F.get(lines, i)), "\n"))
+    rows = docs_by_row.join(found, row, "left")
+    rows = rows.withColumn(text_column, F.when(F.col(gone).isNull(), F.col(text_column)).otherwise(F.get(rest, F.lit(0))))
+    return rows.where(F.col(gone).isNull() | F.col(text_column).rlike(W.WORD)).drop(row, gone).select(docs.columns)

@@ -14,5 +14,5 @@ from nogood.session import new_run_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder and read back."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
