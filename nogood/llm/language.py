@@ -7,8 +7,8 @@ elastic-net penalty, which leaves most weights at zero. A temperature fitted
 on examples kept back from training then makes its scores honest.
 
 Document frequencies come from all labelled rows. The regression is fitted on
-about ``SAMPLE`` rows of each language, chosen by a hash of the text, as more
-do not improve it; the sample and the ``N_BUCKETS`` weights of each language
+about ``SAMPLE`` different texts of each language, chosen by a hash, as more do
+not improve it; the sample and the ``N_BUCKETS`` weights of each language
 are all that meets on Spark's driver.
 """
 
@@ -108,7 +108,9 @@ def train(languages: list[str], idf: np.ndarray, examples: list[tuple[int, np.nd
 def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> Model | None:
     """Train on the rows of ``docs`` that have a language; None if there are none."""
     rows = docs.where(F.col(lang_column).isNotNull()).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes, texts = {}, {}
+    for lang, n, different in rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect():
+        sizes[lang], texts[lang] = n, different
     if not sizes:
         return None
     languages = sorted(sizes)
@@ -131,9 +133,10 @@ def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
             at, n = ([f[k] for f in found] for k in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(at, pa.list_(pa.int64())), pa.array(n, pa.list_(pa.int64()))], ["lang", "at", "n"])
 
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE / n))))
+    share = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, SAMPLE / max(n, 1)))))
     draw = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5
-    sample = rows.where(draw < share[F.col("lang")]).mapInArrow(example, "lang string, at array<bigint>, n array<bigint>").toArrow()
+    drawn = rows.where(draw < share[F.col("lang")]).dropDuplicates(["lang", "text"])
+    sample = drawn.mapInArrow(example, "lang string, at array<bigint>, n array<bigint>").toArrow()
     rank = {lang: i for i, lang in enumerate(languages)}
     examples = [
         (rank[lang.as_py()], at.values.to_numpy(), n.values.to_numpy()) for lang, at, n in zip(*sample.columns) if len(at.values)
@@ -144,6 +147,36 @@ def learn(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
     return train(languages, np.log((1 + sum(sizes.values())) / (1 + df)) + 1, [examples[i] for i in order])
 
 
+def _guess(text: str | None, model: Model | None) -> tuple[str, float] | None:
+    """Language and score of a text; None if it has no letter."""
+    at, n = ngrams(text)
+    if not len(at):
+        return None
+    if model is None:
+        return UNKNOWN, 0.0
+    p = model.scores(at, n)
+    return model.languages[int(p.argmax())], float(p.max())
+
+
+def in_known_language(docs: DataFrame, model: Model | None, least_score: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is recognised with ``least_score``.
+
+    Texts that are null or have no letter go. Without a model (no row had a
+    language to learn from) all others stay. Each row is judged by its text
+    alone, whatever its id; an empty table gives an empty result.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        for batch in batches:
+            for part in W.slices(batch, text_column):
+                found = (_guess(t.as_py(), model) for t in part.column(part.schema.get_field_index(text_column)))
+                yield part.filter(pa.array([f is not None and (model is None or f[1] >= least_score) for f in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1) of every row, beside its id.
 
@@ -156,12 +189,7 @@ def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id", tex
         model = sent.value
         for batch in batches:
             for part in W.slices(batch, "text"):
-                lang, score = [], []
-                for text in part.column(1):
-                    at, n = ngrams(text.as_py())
-                    p = model.scores(at, n) if model and len(at) else None
-                    lang.append(UNKNOWN if p is None else model.languages[int(p.argmax())])
-                    score.append(0.0 if p is None else float(p.max()))
+                lang, score = zip(*(_guess(t.as_py(), model) or (UNKNOWN, 0.0) for t in part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

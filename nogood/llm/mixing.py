@@ -17,6 +17,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nogood.llm.rows import row_id, small, unused_name
 from nogood.llm.stored import stored
 
 # About as many documents of a source are put in order together.
@@ -111,12 +112,12 @@ def plan_mix(
 
     same = sized["source"].eqNullSafe(targets["source"])
     parts = F.ceil(F.col("rows") / GROUP_ROWS)
-    rows = sized.join(targets, same).drop(targets["source"])
+    rows = sized.join(small(targets), same).drop(targets["source"])
     rows = rows.withColumn("part", F.floor((F.col("shuffled") / 2.0**64 + 0.5) * parts))
     sizes = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     start = F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
     starts = stored(sizes.select(F.col("source").alias("s"), F.col("part").alias("p"), start.alias("part_start")), "part-starts")
-    rows = rows.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
+    rows = rows.join(small(starts), F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
     order = Window.partitionBy("source", "part").orderBy("shuffled", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("start", F.col("part_start") + F.sum("size").over(order) - F.col("size"))
 
@@ -133,9 +134,15 @@ def plan_mix(
 
 def mixed_documents(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int = 3, id_column: str = "doc_id", **columns: str) -> DataFrame:
     """The documents that the mix takes, in training order, with the columns of
-    ``docs``. A document taken more than once has a row for each copy. Rows
-    that share an id share one decision."""
-    plan = plan_mix(docs, schedules, max_repeats, id_column, **columns).where(F.size("positions") > 0)
-    plan = plan.select(F.col(id_column).alias("_mixed_id"), "positions").dropDuplicates(["_mixed_id"])
-    rows = docs.join(plan, docs[id_column].eqNullSafe(plan["_mixed_id"])).select(docs["*"], F.explode("positions").alias("_mixed_at"))
-    return rows.orderBy("_mixed_at", id_column).drop("_mixed_at")
+    ``docs``.
+
+    A document taken more than once has a row for each copy. Null texts and
+    those without a word are kept once. Rows are told apart even if they share an
+    id; only rows alike in every column share one decision. An empty table gives
+    an empty result.
+    """
+    row, at = unused_name(docs, "row"), unused_name(docs, "mixed_at")
+    rows = docs.withColumn(row, row_id(docs, id_column))
+    plan = plan_mix(rows, schedules, max_repeats, row, **columns).where(F.size("positions") > 0)
+    plan = plan.groupBy(row).agg(F.min("positions").alias(at))
+    return rows.join(plan, row).withColumn(at, F.explode(at)).orderBy(at, row).select(docs.columns)

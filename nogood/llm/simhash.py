@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from nogood.llm import words as W
 from nogood.llm.components import connected_components
+from nogood.llm.rows import row_id, small, unused_name
 from nogood.llm.stored import stored
 
 LEAF_SIZE = 4096
@@ -204,7 +205,19 @@ def hex_digits(fp: Column) -> Column:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the documents that have a near copy of smaller id."""
-    found = near_duplicates(docs, shingle, max_bits, id_column, text_column)
-    extra = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(extra, id_column, "left_anti")
+    """``docs`` with one row of each group of near copies, that of smallest id.
+
+    Rows are judged one by one, so of repeated rows one stays, and two texts
+    under one id don't share their fate. Null ids count as the largest. Null
+    texts and those without a word are copies of each other. An empty table gives
+    an empty result.
+    """
+    row, first = unused_name(docs, "row"), unused_name(docs, "first")
+    rows = docs.withColumn(row, row_id(docs, id_column))
+    found = near_duplicates(rows, shingle, max_bits, row, text_column)
+    seen = found.groupBy(row).agg(F.count("*").alias("n"), F.min("component_id").alias("least"))
+    marks = stored(seen.select(row, (F.col(row) == F.col("least")).alias(first), "n").where(f"n > 1 or not {first}").drop("n"), "copies")
+    marks = small(marks)
+    alone = rows.join(marks, row, "left_anti")
+    repeated = rows.join(marks.where(first), row, "left_semi").dropDuplicates([row])
+    return alone.union(repeated).select(docs.columns)
