@@ -22,18 +22,20 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised, by a model trained on their labels."""
-    found = language.predict(docs, language.learn(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents whose language is recognised, by a model trained on their labels.
+    Null texts and those without a letter go; if no document has a language, all
+    others stay."""
+    return language.in_known_language(docs, language.learn(docs), LEAST_LANGUAGE_SCORE)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that match an earlier line of the corpus."""
+    """Documents without lines that match an earlier line of the corpus. One of
+    which nothing is left goes; repeated rows stay."""
     return lines.without_repeated_lines(docs, similarity=0.8).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near copies or repeated rows, that of smallest id."""
     return simhash.one_of_each_group(docs, shingle=3, max_bits=2)
 
 
