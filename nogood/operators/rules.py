@@ -193,23 +193,20 @@ def subsumed(clean: DataFrame) -> DataFrame:
     """Rules with a proper subset among the rules of their set:
     ``problem_id, lits, min_subsumer_k``.
 
-    Set containment as a literal join: a smaller rule B meets a rule A on
-    every literal they share, and B is inside A exactly when they share all
-    ``k_B`` literals. Only pairs sharing a literal are ever formed.
+    Each rule is filed under the literal that fewest rules of its set hold. A
+    rule meets the smaller ones filed under its own literals, so a literal that
+    most rules share brings hardly any pairs.
     """
-    a = clean.select("problem_id", F.col("lits").alias("a_lits"), F.col("k").alias("a_k"), F.explode("lits").alias("lit"))
-    b = clean.select("problem_id", F.col("lits").alias("b_lits"), F.col("k").alias("b_k"), F.explode("lits").alias("lit"))
-    shared = (
-        a.join(b, ["problem_id", "lit"])
-        .where(F.col("b_k") < F.col("a_k"))
-        .groupBy("problem_id", "a_lits", "b_lits", "b_k")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    return (
-        shared.where(F.col("shared") == F.col("b_k"))
-        .groupBy("problem_id", F.col("a_lits").alias("lits"))
-        .agg(F.min("b_k").cast("int").alias("min_subsumer_k"))
-    )
+    rows = clean.select("problem_id", "lits", "k", F.explode("lits").alias("lit"))
+    use = rows.groupBy("problem_id", "lit").agg(F.count("*").alias("n"))
+    filed = (
+        rows.join(use, ["problem_id", "lit"])
+        .groupBy("problem_id", F.col("lits").alias("b_lits"), F.col("k").alias("b_k"))
+        .agg(F.min(F.struct("n", "lit"))["lit"].alias("lit"))
+    )
+    inside = (F.col("b_k") < F.col("k")) & (F.size(F.array_except("b_lits", "lits")) == 0)
+    found = rows.join(filed, ["problem_id", "lit"]).where(inside)
+    return found.groupBy("problem_id", "lits").agg(F.min("b_k").cast("int").alias("min_subsumer_k"))
 
 
 def to_text_lines(load: RuleLoad) -> DataFrame:
