@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 _PART = 1 << 14
 
 
-def gather_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+def gather_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray], None], shrink: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
     """The sum of all tasks' tables of ``size`` int64 numbers. ``count`` adds
-    a batch of ``rows`` to a table in place."""
+    a batch of ``rows`` to a table in place. ``shrink`` may turn the sums into
+    smaller numbers, 0 into 0, before they leave the tasks."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(-(-size // _PART) * _PART, dtype=np.int64)
@@ -33,11 +34,11 @@ def gather_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, n
             if len(b):
                 part = b.column(0)[:1]
                 total += b.column(1).flatten().to_numpy().reshape(-1, _PART).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([part, pa.array([total])], ["part", "seen"])
+        yield pa.RecordBatch.from_arrays([part, pa.array([shrink(total).tobytes()])], ["part", "seen"])
 
-    schema = "part bigint, seen array<bigint>"
-    out = np.zeros(-(-size // _PART) * _PART, dtype=np.int64)
-    for r in rows.mapInArrow(fill, schema).groupBy("part").applyInArrow(add, schema).toArrow().to_batches():
+    out = np.zeros(-(-size // _PART) * _PART, dtype=shrink(np.zeros(1, dtype=np.int64)).dtype)
+    counted = rows.mapInArrow(fill, "part bigint, seen array<bigint>").groupBy("part")
+    for r in counted.applyInArrow(add, "part bigint, seen binary").toArrow().to_batches():
         for part, seen in zip(r.column(0).to_pylist(), r.column(1)):
-            out[part * _PART :][:_PART] = seen.values.to_numpy()
+            out[part * _PART :][:_PART] = np.frombuffer(seen.as_buffer(), dtype=out.dtype)
     return out[:size]

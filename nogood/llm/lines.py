@@ -76,8 +76,7 @@ def word_rarity(docs: DataFrame, text_column: str) -> np.ndarray:
             for _, _, h, _ in _line_words(part.column(0)):
                 np.add.at(table, (h % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
 
-    seen = gather_counts(docs.select(text_column), RARITY_SLOTS, count)
-    return np.minimum(np.log2(seen + 1), 31).astype(np.uint8)
+    return gather_counts(docs.select(text_column), RARITY_SLOTS, count, lambda seen: np.minimum(np.log2(seen + 1), 31).astype(np.uint8))
 
 
 def _sets(column: pa.Array, rarity: np.ndarray):
