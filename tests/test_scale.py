@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from nogood.operators import screen as SC
 from nogood.queries import rule_jobs
 
 
@@ -14,3 +15,11 @@ def test_rule_files_are_written_by_many_tasks(spark, small_dir, tmp_path, monkey
     files = list(Path(tmp_path).rglob("part-*.txt"))
     assert len(files) == lines.select("problem_id").distinct().count() > 1
     assert len({re.match(r"part-\d+", f.name)[0] for f in files}) > 1
+
+
+def test_long_form_shuffles_no_pairs_of_records_and_rules(spark):
+    records = spark.createDataFrame([(1, 7, [1, -2, 3]), (2, 7, [1, 2]), (3, 8, [1])], "record_id bigint, problem_id bigint, lits array<int>")
+    clean = spark.createDataFrame([(7, [1, -2], 2), (7, [3], 1), (7, [1, 2, 3], 3)], "problem_id bigint, lits array<int>, k int")
+    found = SC.violations_longform(records, clean)
+    assert {(r.record_id, tuple(r.lits)) for r in found.collect()} == {(1, (1, -2)), (1, (3,))}
+    assert not re.search(r"hashpartitioning\(record_id", found._jdf.queryExecution().executedPlan().toString())
