@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from nogood.operators import rules as R
 from nogood.operators import screen as SC
 from nogood.queries import rule_jobs
+from nogood.sources.tables import RuleSources
 
 
 def test_rule_files_are_written_by_many_tasks(spark, small_dir, tmp_path, monkeypatch):
@@ -23,3 +25,9 @@ def test_long_form_shuffles_no_pairs_of_records_and_rules(spark):
     found = SC.violations_longform(records, clean)
     assert {(r.record_id, tuple(r.lits)) for r in found.collect()} == {(1, (1, -2)), (1, (3,))}
     assert not re.search(r"hashpartitioning\(record_id", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_rule_lines_are_parsed_once(spark, small_dir):
+    clean = R.load_rules(RuleSources.from_folder(spark, small_dir)).clean
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") <= 4  # the rule lines, and headers for each of three uses of the sets
