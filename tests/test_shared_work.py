@@ -1,6 +1,6 @@
 """Tables that a job uses more than once are made from the raw tables only once."""
 
-from nogood.queries.enumeration_jobs import mask_inputs
+from nogood.queries.enumeration_jobs import mask_inputs, snapshot_check
 
 
 def _reads(rows, table):
@@ -13,3 +13,6 @@ def test_rules_are_read_back_and_not_parsed_again(spark, small_dir):
     assert not _reads(masks, "rule_lines") and not _reads(masks, "rule_literals")
     assert not _reads(sets, "rule_lines")
 
+
+def test_saved_frontier_rows_are_checked_against_stored_rules(spark, small_dir):
+    assert not _reads(snapshot_check(spark, small_dir), "rule_lines")
