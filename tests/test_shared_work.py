@@ -27,5 +27,9 @@ def test_stored_records_are_read_back_from_the_first_use_on(spark, small_dir):
     assert twice(spark, small_dir).count() == RJ.profiles_latest(spark, small_dir).count()
 
 
+def test_overturned_verdicts_screen_the_records_once(spark, small_dir):
+    assert not _reads(RJ.overturned_verdicts(spark, small_dir), "profiles")
+
+
 def test_saved_frontier_rows_are_checked_against_stored_rules(spark, small_dir):
     assert not _reads(snapshot_check(spark, small_dir), "rule_lines")
