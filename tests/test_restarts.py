@@ -168,6 +168,30 @@ def test_stream_batches_stop_and_come_again(spark, monkeypatch):
         assert tuple(totals) == (len(seen), len(blocked))
 
 
+def test_stream_batches_leave_stored_records_alone(spark, monkeypatch):
+    from nogood.streaming import records
+
+    folder = new_run_dir(spark, "stream")
+    stream = records.record_stream(spark, None, folder)
+    batches = [[version(1, 3, 4), version(2, 1, 1)], [version(1, 2, 5)], [version(2, 2, 6)]]
+    with monkeypatch.context() as m:
+        m.setattr(records.RecordStream, "_read", lambda *a, **k: pytest.fail("a batch read the stored records"))
+        for number, rows in enumerate(batches):
+            stream.merge_batch(spark.createDataFrame(rows, RECORDS), number)
+    assert latest(stream.latest()) == {1: [4], 2: [6]}  # what came late is older
+
+
+def test_stream_parts_are_merged_in_runs(spark, monkeypatch):
+    from nogood.streaming import records
+
+    monkeypatch.setattr(records, "COMPACT_EVERY", 2)
+    stream = records.record_stream(spark, None, new_run_dir(spark, "stream"))
+    for number in range(5):
+        stream.merge_batch(spark.createDataFrame([version(1, number + 1, number + 1), version(10 + number, 1, 1)], RECORDS), number)
+    assert [batch for batch, _ in stream._parts(0, 5)] == [4, 3]
+    assert latest(stream.latest()) == {1: [5]} | {10 + n: [1] for n in range(5)}
+
+
 def test_snapshot_is_never_overwritten(spark):
     frame = spark.createDataFrame([(1, 8, 3)], "problem_id bigint, level int, id bigint")
     path = new_run_dir(spark, "snapshot") + "/level-8"
